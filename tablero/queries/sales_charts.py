@@ -141,3 +141,17 @@ def department_salary_series(spark: SparkSession, folder: str) -> DataFrame:
     """Chart series of the shift table's department and salary text."""
     shifts = read_table(spark, folder, "turnos").select("departamento", "salario")
     return charts.chart_series(shifts)
+
+
+def sales_date_and_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Full scan of the sales table projecting the basic chart's fields."""
+    sales = read_table(spark, folder, SALES)
+    return sales.select("venta_id", F.date_format("fecha", "yyyy-MM-dd").alias("fecha_texto"),
+                        "precio_unitario")
+
+
+SALES_DATE_AND_PRICE_SQL = """
+SELECT venta_id, strftime(fecha, '%Y-%m-%d') AS fecha_texto, precio_unitario FROM ventas_diarias
+"""
+
+WHOLE_SALES_SQL = "SELECT * FROM ventas_diarias"
