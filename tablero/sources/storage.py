@@ -119,6 +119,13 @@ class TableStore:
             return self.replace(combined, name)
         return self.replace(df, name)
 
+    def append_new(self, df: DataFrame, name: str, keys: list[str]) -> str:
+        """Append only rows whose ``keys`` are not in the table yet (idempotent replays)."""
+        if self.exists(name):
+            fresh = df.join(self.read(name).select(*keys).distinct(), keys, "left_anti")
+            return self.append(fresh, name)
+        return self.replace(df, name)
+
     def names(self) -> list[str]:
         d = self._Path(self.root)
         if not self._fs.exists(d):
