@@ -31,6 +31,9 @@ def build_session(app_name: str = "tablero", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master and master.startswith("local"):
+        # Local mode runs every task in the driver JVM; give it the machine's memory.
+        builder = builder.config("spark.driver.memory", "16g")
     return builder.getOrCreate()
 
 
