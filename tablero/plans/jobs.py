@@ -53,7 +53,7 @@ def ingest_uploads(files: DataFrame, store: TableStore | None = None) -> IngestR
     """
     parsed = uploads.parse_uploads(files)
     cells = uploads.typed_cells(parsed, with_dates=True)
-    # Workbooks carry date kinds; CSV cells have none, so the date rule never fires for them.
+    # Only workbook cells carry kinds, so only workbook columns can be typed as dates.
     datasets = files.select("file_id", "dataset")
     cells = cells.join(datasets, "file_id")
     summary = uploads.table_summary(parsed)
