@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.plans import jobs
+from tablero.plans import upload_dashboards as upload_dashboards_plan
 from tablero.queries.monitor_reports import KPI_TABLES, SWEEP_TIME
 from tablero.session import new_run_dir
 from tablero.sources.storage import TableStore
@@ -62,3 +63,22 @@ def swept_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sweep_changes(res: jobs.SweepResult) -> DataFrame:
     return res.changes.groupBy("action").agg(F.count(F.lit(1)).alias("n"))
+
+
+def upload_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every upload, profile each file's main table and store its automatic dashboard.
+
+    One row per chart point of every file: ``file_id, position, chart_type,
+    title, point, label, value, headline``; the same rows are written to the
+    workspace as the ``dashboards`` table.
+    """
+    store = TableStore(spark, new_run_dir(spark, "upload_dashboards"))
+    res = jobs.ingest_uploads(read_table(spark, folder, "upload_files"), store)
+    cells = store.read("upload_cells")
+    mains = upload_dashboards_plan.main_tables(res.summary)
+    specs = upload_dashboards_plan.plan_all(spark, cells, mains)
+    points = upload_dashboards_plan.chart_points(cells, mains, specs)
+    heads = upload_dashboards_plan.chart_headlines(points, specs)
+    out = points.join(heads, ["file_id", "position"], "left")
+    store.replace(out, "dashboards")
+    return store.read("dashboards")
