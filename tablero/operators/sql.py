@@ -80,7 +80,3 @@ def dataset_sql_or_empty(spark: SparkSession, tables: Mapping[str, DataFrame], s
         return dataset_sql(spark, tables, sql)
     except StatementRefused:
         return spark.createDataFrame([], schema)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablero.operators import charts, profile
-from tablero.operators.rank import positions_in_order
 from tablero.operators.sql import dataset_sql
 
 MAX_POINTS = 15
@@ -222,7 +221,3 @@ def series_to_store(refreshed: DataFrame, previous: DataFrame | None) -> DataFra
     kept = previous.where(F.col("status") == "ok").join(failed, "chart_id", "left_semi")
     fresh = refreshed.join(failed, "chart_id", "left_anti")
     return fresh.unionByName(kept.select(*refreshed.columns))
-
-
-def ordered_series(result: DataFrame) -> DataFrame:
-    return positions_in_order(charts.chart_series(result), "point")

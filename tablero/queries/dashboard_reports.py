@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,11 +104,3 @@ def refreshed_saved_charts(spark: SparkSession, folder: str) -> DataFrame:
     previous = store.read("chart_series") if store.exists("chart_series") else None
     store.replace(dashboard.series_to_store(out, previous), "chart_series")
     return out
-
-
-def dashboard_record(specs: list[dashboard.ChartSpec]) -> str:
-    return json.dumps([s.__dict__ for s in specs], ensure_ascii=False)
-
-
-def failed_chart_ids(df: DataFrame) -> DataFrame:
-    return df.where(F.col("status") == "failed").select("chart_id")

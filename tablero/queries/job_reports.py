@@ -61,10 +61,6 @@ def swept_alerts(spark: SparkSession, folder: str) -> DataFrame:
                                               "current_value", "threshold_value")
 
 
-def sweep_changes(res: jobs.SweepResult) -> DataFrame:
-    return res.changes.groupBy("action").agg(F.count(F.lit(1)).alias("n"))
-
-
 def upload_dashboards(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every upload, profile each file's main table and store its automatic dashboard.
 
