@@ -52,6 +52,10 @@ def ingest_uploads(files: DataFrame, store: TableStore | None = None) -> IngestR
     go to a quarantine table with their reason.
     """
     parsed = uploads.parse_uploads(files)
+    if store is not None:
+        # Parse every file once: cells, summary and quarantine all read the written result.
+        store.replace(parsed, "upload_parsed")
+        parsed = store.read("upload_parsed")
     cells = uploads.typed_cells(parsed, with_dates=True)
     # Only workbook cells carry kinds, so only workbook columns can be typed as dates.
     datasets = files.select("file_id", "dataset")
@@ -59,7 +63,7 @@ def ingest_uploads(files: DataFrame, store: TableStore | None = None) -> IngestR
     summary = uploads.table_summary(parsed)
     rejected = uploads.rejected_files(parsed)
     if store is not None:
-        store.replace(cells.repartition("dataset"), "upload_cells")
+        store.replace(cells.repartition("dataset"), "upload_cells", partition_by=["dataset"])
         store.replace(rejected, "upload_quarantine")
         store.replace(summary, "upload_summary")
     return IngestResult(summary, cells, rejected)

@@ -106,10 +106,13 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def replace(self, df: DataFrame, name: str) -> str:
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new current version of ``name`` (created if absent)."""
         path = self._new_version_dir(name)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def append(self, df: DataFrame, name: str) -> str:
