@@ -75,10 +75,19 @@ def update_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remaining_after_deletes(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales rows left after the requested deletes."""
+    """Sales rows left after the requested deletes.
+
+    The number of rows deleted (repeats and corrections included) is logged
+    and written as a one-row report table in the workspace.
+    """
     sales, changes = _sales_and_changes(spark, folder)
     deletes = changes.where(F.col("op") == "delete")
     kept = edits.delete_keys(sales, deletes, KEY)
+    keys = deletes.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    report = sales.join(keys, KEY, "left_semi").agg(F.count(F.lit(1)).alias("n_deleted"))
+    store = TableStore(spark, new_run_dir(spark, "delete_rows"))
+    store.replace(report, "delete_report")
+    log.info("deleted %d sales rows", store.read("delete_report").first()["n_deleted"])
     return kept.select(KEY, "registrado_en", "total")
 
 
