@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.llm import benchmark_leaks as leaks
-from tablero.llm import near_vectors, packing, quality_rules, repeated_lines, secret_scan, simhash_groups
+from tablero.llm import near_vectors, packing, quality_rules, repeated_lines, repeated_passages, secret_scan, simhash_groups
 from tablero.sources.tables import read_table
 
 #: Documents scored below this are of poor quality.
@@ -69,3 +69,9 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
               for k, name in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(F.col("base")), 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("spans")).alias("spans"), "n_live")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its words, those removed as repeats of earlier passages, and a digest."""
+    kept = repeated_passages.without_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
