@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.llm import benchmark_leaks as leaks
-from tablero.llm import near_vectors, packing, quality_rules, repeated_lines, repeated_passages, secret_scan, simhash_groups
+from tablero.llm import (
+    near_vectors,
+    packing,
+    quality_rules,
+    repeated_lines,
+    repeated_passages,
+    secret_scan,
+    simhash_groups,
+    text_likelihood,
+)
 from tablero.sources.tables import read_table
 
 #: Documents scored below this are of poor quality.
@@ -75,3 +84,10 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Per document, its words, those removed as repeats of earlier passages, and a digest."""
     kept = repeated_passages.without_repeated_passages(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a word model learnt from six sevenths of the corpus."""
+    held_out = _held_out("doc_id", 7, 2)
+    scores = text_likelihood.text_likelihood(read_table(spark, folder, "documents"), F.coalesce(~held_out, F.lit(True)))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
