@@ -32,6 +32,9 @@ STATISTICS = ["length", *_CLASSES, "word_length", "new_words", "repeats"]
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
+    half = len(texts) // 2
+    if half and (pc.sum(pc.binary_length(texts)).as_py() or 0) > 4 << 20:
+        return pa.concat_arrays([_statistics(texts[:half]), _statistics(texts[half:])])
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     n = len(texts)
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)

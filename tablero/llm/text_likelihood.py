@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablero.llm.ngram_trie import CONTEXTS, NgramTrie
+from tablero.llm.staging import staged
 from tablero.llm.words import hashed_words, mix, slices
 
 END = np.uint64(0x5851F42D4C957F2D)
 START_CONTEXT, OTHER_CONTEXT = 0, 1
 #: Tokens that one shard holds, about.
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_500_000
 _ENTRY = np.dtype([("word", "<u8"), ("context", "<u2"), ("text", "<u4"), ("count", "<u4")])
 
 
@@ -69,7 +70,7 @@ def text_likelihood(docs: DataFrame, training: Column, prior: float = 2000.0) ->
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.coalesce(training, F.lit(False)).alias("training"))
-    counts = _word_counts(texts.where("training"))
+    counts = staged(_word_counts(texts.where("training")))
     n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_texts, n_training = texts.agg(F.count("*"), F.coalesce(F.sum(F.col("training").cast("long")), F.lit(0))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(CONTEXTS - 2).toArrow()
@@ -80,7 +81,7 @@ def text_likelihood(docs: DataFrame, training: Column, prior: float = 2000.0) ->
     totals = np.concatenate(([n_training, n_words - often.sum()], often)).astype(np.float64)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
+        group = TaskContext.get().partitionId() << 36
         for whole in batches:
             for batch in slices(whole, "text"):
                 entries = _entries(batch["text"], frequent)
@@ -92,23 +93,25 @@ def text_likelihood(docs: DataFrame, training: Column, prior: float = 2000.0) ->
                 shard = (mix(entries["word"] ^ mix(spread)) % np.uint64(shards)).astype(np.int64)
                 by_shard = np.argsort(shard, kind="stable")
                 bounds = np.searchsorted(shard[by_shard], np.arange(shards + 1))
-                ids, learn = batch["doc_id"], batch["training"].to_numpy(zero_copy_only=False)
+                learn = batch["training"].to_numpy(zero_copy_only=False)
+                ids = batch["doc_id"].to_pylist()
                 rows = []
                 for s in range(shards):
                     part = entries[by_shard[bounds[s]:bounds[s + 1]]]
                     if len(part):
-                        held = np.unique(part["text"]).astype(np.int64)
+                        held = np.unique(part["text"])
                         part["text"] = np.searchsorted(held, part["text"])
-                        rows.append((s, ids.take(pa.array(held)).to_pylist(), (row + held).tolist(), learn[held].tolist(),
+                        # One shard hands on the ids of the group's texts for all of them.
+                        rows.append((s, group, None if rows else ids, held.tobytes(), learn[held].tobytes(),
                                      b"".join(np.ascontiguousarray(part[f]).tobytes() for f in _ENTRY.names)))
-                row += batch.num_rows
+                group += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), k) for c, k in zip(zip(*rows), [
-                        pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary()])],
-                    names=["shard", "ids", "rows", "training", "entries"])
+                        pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()])],
+                    names=["shard", "group", "ids", "texts", "training", "entries"])
 
     def scored(key: tuple, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, rows, learn, parts, seen = [], [], [], [], 0
+        about, learn, parts, seen = [], [], [], 0
         for batch in blocks:
             for i in range(batch.num_rows):
                 data = batch["entries"][i].as_buffer()
@@ -118,11 +121,11 @@ def text_likelihood(docs: DataFrame, training: Column, prior: float = 2000.0) ->
                     at += len(part) * _ENTRY[name].itemsize
                 part["text"] += seen
                 parts.append(part)
-                ids.append(batch["ids"][i].values)
-                rows.append(batch["rows"][i].values)
-                learn.append(batch["training"][i].values.to_numpy(zero_copy_only=False))
+                about.append([batch[c][i].as_py() for c in ("group", "ids", "texts")])
+                learn.append(np.frombuffer(batch["training"][i].as_buffer(), bool))
                 seen += len(learn[-1])
         entries = np.concatenate(parts)
+        del parts, part
         learnt = entries["count"] * np.concatenate(learn)[entries["text"]]
         words, number = np.unique(entries["word"], return_inverse=True)
         count = np.bincount(number, weights=learnt, minlength=len(words))
@@ -138,14 +141,24 @@ def text_likelihood(docs: DataFrame, training: Column, prior: float = 2000.0) ->
         trie = NgramTrie(words, base, pair[together > 0], logs[together > 0])
         model = trie.log_probabilities(words[pair // CONTEXTS], context, np.log10(prior / (totals + prior)))
         weight = lambda values: np.bincount(entries["text"], weights=entries["count"] * values, minlength=seen)
-        yield pa.RecordBatch.from_arrays([
-            pa.concat_arrays(ids), pa.concat_arrays(rows), pa.array(weight(1.0)), pa.array(weight((count > 0)[number])),
-            pa.array(weight(base[number])), pa.array(weight(model[of_pair]))],
-            names=["doc_id", "row", "n_tokens", "n_known", "base_score", "score"])
-
-    blocks = texts.mapInArrow(dealt, "shard int, ids array<long>, rows array<long>, training array<boolean>, entries binary")
-    sums = blocks.groupBy("shard").applyInArrow(
-        scored, "doc_id long, row long, n_tokens double, n_known double, base_score double, score double")
-    return sums.groupBy("row", "doc_id").agg(
-        F.sum("n_tokens").cast("long").alias("n_tokens"), F.sum("n_known").cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row")
+        sums = np.stack([weight(1.0), weight((count > 0)[number]), weight(base[number]), weight(model[of_pair])], axis=1)
+        bounds = np.cumsum([0, *map(len, learn)])
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(list(c), k) for c, k in zip(zip(*about), [pa.int64(), pa.list_(pa.int64()), pa.binary()])),
+             pa.array([sums[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
+            names=["group", "ids", "texts", "sums"])
+
+    def added(key: tuple, shares: pa.Table) -> pa.Table:
+        ids = next(x for x in shares["ids"].to_pylist() if x is not None)
+        total = np.zeros((len(ids), 4))
+        for held, sums in zip(shares["texts"].to_pylist(), shares["sums"].to_pylist()):
+            total[np.frombuffer(held, np.uint32)] += np.frombuffer(sums).reshape(-1, 4)
+        return pa.table([pa.array(ids, pa.int64()), *(pa.array(total[:, k].astype(np.int64)) for k in (0, 1)),
+                         *(pa.array(total[:, k]) for k in (2, 3))], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    blocks = texts.mapInArrow(
+        dealt, "shard int, group long, ids array<long>, texts binary, training binary, entries binary")
+    shares = blocks.groupBy("shard").applyInArrow(scored, "group long, ids array<long>, texts binary, sums binary")
+    return shares.groupBy("group").applyInArrow(
+        added, "doc_id long, n_tokens long, n_known long, base_score double, score double").select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

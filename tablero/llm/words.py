@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Texts are hashed in parts of this many bytes, since each byte takes about 60 more meanwhile.
+_PART_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,6 +48,10 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iter
 
 def hashed_words(texts: pa.Array, lower: bool = False) -> Words:
     """Hash every word of ``texts``; null texts have none. ``lower`` folds A-Z only."""
+    half = len(texts) // 2
+    if half and (pc.sum(pc.binary_length(texts)).as_py() or 0) > _PART_BYTES:
+        first, second = hashed_words(texts[:half], lower), hashed_words(texts[half:], lower)
+        return Words(np.concatenate((first.text_no, second.text_no + half)), np.concatenate((first.hashes, second.hashes)))
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     none = Words(np.zeros(0, np.int64), np.zeros(0, np.uint64))
     if not len(texts) or texts.buffers()[2] is None:
