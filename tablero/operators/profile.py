@@ -9,9 +9,10 @@ the profile, which has one row per column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,94 +107,63 @@ DIMENSION_MIN, DIMENSION_MAX, PRIMARY_MAX = 2, 100, 10
 SAMPLE_SIZE = 5
 
 
-def _suspicious(v: str) -> bool:
-    return len(v) > 20 or v.count("-") > 3 or v.count("_") > 3
+def _looks_like_code(value: Column) -> Column:
+    """Long texts and texts with many hyphens or underscores are codes, not labels."""
+    return (F.char_length(value) > 20) | value.rlike("(-.*){4}") | value.rlike("(_.*){4}")
 
 
-def _dimension_samples(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The smallest non-empty distinct values (as text) of low-cardinality columns.
+def _dimension_samples(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, value``: the smallest non-empty distinct values (as text) per column.
 
     Only columns already known to hold at most ``DIMENSION_MAX`` distinct
     values come here, so each column contributes a bounded number of rows.
     """
     if not columns:
-        return {}
-    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("k"), c(n).cast("string").alias("v"))
-                                for n in columns]))
-    vals = (df.select(pairs.alias("p")).select("p.k", "p.v")
-            .where(F.col("v").isNotNull() & (F.col("v") != "")).distinct())
-    w = Window.partitionBy("k").orderBy("v")
-    top = vals.withColumn("r", F.row_number().over(w)).where(F.col("r") <= SAMPLE_SIZE)
-    out: dict[str, list[str]] = {n: [] for n in columns}
-    for row in top.orderBy("k", "r").collect():
-        out[row["k"]].append(row["v"])
-    return out
-
-
-def classify_columns(profile_rows: Sequence[Mapping], schema: T.StructType,
-                     samples: Mapping[str, Sequence[str]]) -> list[dict]:
-    """Apply the role rules to profile rows; the first rule that holds wins.
-
-    ignored: identifier-like name, an integer sequence, or over 95% unique;
-    temporal: date or timestamp type, or a time-like name; numeric columns:
-    metric by name or by variation, else none; other columns: dimension with
-    2 to 100 values unless every sampled value looks like a code.
+        return df.sparkSession.createDataFrame([], "column_name string, value string")
+    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), c(n).cast("string").alias("value")) for n in columns])
+    values = df.select(F.inline(cells)).where("value <> ''").distinct()
+    first = Window.partitionBy("column_name").orderBy("value")
+    return values.withColumn("r", F.row_number().over(first)).where(F.col("r") <= SAMPLE_SIZE).drop("r")
+
+
+def role_columns(profile: DataFrame, samples: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Add ``role, is_primary, monetary`` to profile rows of one or more tables.
+
+    ``key`` names the columns that tell the tables apart. ``samples`` has the
+    key, ``column_name`` and ``value``; a dimension needs a sampled value that
+    doesn't look like a code. Roles are tried in the order ignored, temporal,
+    metric, dimension.
     """
-    types = {f.name: f.dataType for f in schema.fields}
-    out = []
-    for p in profile_rows:
-        name = p["column_name"]
-        low = name.lower()
-        dtype = types[name]
-        distinct = p["distinct_count"] or 0
-        role, primary, monetary = "none", False, False
-        sequence = False
-        if isinstance(dtype, (T.IntegerType, T.LongType)) and distinct > 10 \
-                and p["min_value"] is not None and p["max_value"] is not None:
-            span = p["max_value"] - p["min_value"] + 1
-            sequence = abs(distinct - span) < 0.1 * span
-        ratio = p["distinct_ratio"] or 0.0
-        if p["n_rows"] == 0:
-            role = "none"
-        elif any(w in low for w in ID_WORDS) or sequence or ratio > 0.95:
-            role = "ignored"
-        elif is_temporal(dtype) or any(w in low for w in TIME_WORDS):
-            role = "temporal"
-        elif is_profile_numeric(dtype):
-            metric = any(w in low for w in METRIC_WORDS)
-            if not metric and distinct > 5:
-                sd, mean = p["stddev"], p["mean"]
-                metric = bool(sd and mean and mean != 0 and abs(sd / mean) > 0.1)
-            if metric:
-                role = "metric"
-                monetary = any(w in low for w in MONEY_WORDS)
-        elif DIMENSION_MIN <= distinct <= DIMENSION_MAX:
-            vals = list(samples.get(name, []))
-            if not all(_suspicious(v) for v in vals):
-                role = "dimension"
-                primary = distinct <= PRIMARY_MAX
-        out.append({"column_name": name, "position": p["position"], "role": role,
-                    "is_primary": primary, "monetary": monetary,
-                    "distinct_count": distinct, "data_type": p["data_type"]})
-    return out
-
-
-ROLES_SCHEMA = ("column_name string, position int, role string, is_primary boolean, "
-                "monetary boolean, distinct_count bigint, data_type string")
+    def named(words: Sequence[str]) -> Column:
+        return F.lower("column_name").rlike("|".join(map(re.escape, words)))
+
+    on = [*key, "column_name"]
+    labels = samples.where(~_looks_like_code(F.col("value"))).select(*on).distinct().withColumn("has_labels", F.lit(True))
+    count, kind = F.coalesce("distinct_count", F.lit(0)), F.col("data_type")
+    gaps = F.abs(F.col("max_value") - F.col("min_value") + 1 - count)
+    numbered = kind.isin("int", "bigint") & (count > 10) & (gaps < (F.col("max_value") - F.col("min_value") + 1) / 10)
+    number = kind.rlike("^(int|bigint|float|double|decimal.*)$")
+    varied = (count > 5) & (F.abs(F.try_divide("stddev", "mean")) > 0.1)
+    role = (F.when(F.col("n_rows") == 0, "none")
+            .when(named(ID_WORDS) | numbered | (F.col("distinct_ratio") > 0.95), "ignored")
+            .when(kind.rlike("^(date|timestamp.*)$") | named(TIME_WORDS), "temporal")
+            .when(number & (named(METRIC_WORDS) | varied), "metric")
+            .when(~number & count.between(DIMENSION_MIN, DIMENSION_MAX) & F.col("has_labels"), "dimension")
+            .otherwise("none"))
+    return profile.join(labels, on, "left").withColumn("role", role).withColumns({
+        "is_primary": (F.col("role") == "dimension") & (count <= PRIMARY_MAX),
+        "monetary": (F.col("role") == "metric") & named(MONEY_WORDS), "distinct_count": count}).drop("has_labels")
 
 
 def column_roles(df: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """One row per column with its role: ignored, temporal, metric, dimension or none."""
-    spark = df.sparkSession
-    prof_rows = [r.asDict() for r in (profile or column_profile(df)).collect()]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    candidates = [p["column_name"] for p in prof_rows
-                  if not is_profile_numeric(types[p["column_name"]])
-                  and not is_temporal(types[p["column_name"]])
-                  and DIMENSION_MIN <= (p["distinct_count"] or 0) <= DIMENSION_MAX]
-    samples = _dimension_samples(df, candidates)
-    roles = classify_columns(prof_rows, df.schema, samples)
-    return spark.createDataFrame(roles, ROLES_SCHEMA)
+    rows = (profile or column_profile(df)).collect()
+    measured = df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
+    few = {r["column_name"] for r in rows if DIMENSION_MIN <= (r["distinct_count"] or 0) <= DIMENSION_MAX}
+    texts = [f.name for f in df.schema.fields
+             if f.name in few and not is_profile_numeric(f.dataType) and not is_temporal(f.dataType)]
+    return role_columns(measured, _dimension_samples(df, texts)).select(
+        "column_name", "position", "role", "is_primary", "monetary", "distinct_count", "data_type").orderBy("position")
 
 
 # Business domains in tie-break order, with the column-name fragments that

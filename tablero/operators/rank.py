@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablero.sources.staging import written_once
+
 _PART = "__part"
 _MID = "__mid"
 _LOCAL = "__local"
@@ -31,10 +33,10 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_id"
     reproducible; rows that are equal in every column are interchangeable.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id()))
+    ranged = written_once(df.repartitionByRange(n, *order)
+                          .sortWithinPartitions(*order)
+                          .withColumn(_PART, F.spark_partition_id())
+                          .withColumn(_MID, F.monotonically_increasing_id()))
     # monotonically_increasing_id packs the partition id in the upper 31 bits
     # and the row's place inside the partition in the lower 33.
     local = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), 33)
@@ -56,8 +58,8 @@ def positions_in_order(df: DataFrame, name: str = "point", start: int = 1) -> Da
     the sort left the rows range-partitioned and sorted inside partitions,
     so partition index and place in partition give the global position.
     """
-    tagged = (df.withColumn(_PART, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id()))
+    tagged = written_once(df.withColumn(_PART, F.spark_partition_id())
+                          .withColumn(_MID, F.monotonically_increasing_id()))
     local = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), 33)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

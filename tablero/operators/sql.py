@@ -16,6 +16,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Whether a query may name a file path in place of a table.
+ON_FILES_CONF = "spark.sql.runSQLOnFiles"
+
 
 class StatementRefused(ValueError):
     """The text is not a single read-only query."""
@@ -58,6 +61,8 @@ def check_select(sql: str) -> str:
     first = re.match(r"[\s(]*([A-Za-z]+)", bare)
     if not first or first.group(1).upper() not in ("SELECT", "WITH"):
         raise StatementRefused("only SELECT statements are accepted")
+    if re.search(r"\b(INSERT\s+(INTO|OVERWRITE)|MERGE\s+INTO|DELETE\s+FROM|UPDATE\s+\S+\s+SET)\b", bare, re.I):
+        raise StatementRefused("statements that write are not accepted")
     return sql
 
 
@@ -70,7 +75,12 @@ def dataset_sql(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str)
     """Run one SELECT over ``tables`` (name to DataFrame) and return its result."""
     statement = check_select(sql)
     register_dataset(spark, tables)
-    return spark.sql(statement)
+    on_files = spark.conf.get(ON_FILES_CONF)
+    spark.conf.set(ON_FILES_CONF, "false")
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.conf.set(ON_FILES_CONF, on_files)
 
 
 def dataset_sql_or_empty(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str,

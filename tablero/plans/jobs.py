@@ -94,8 +94,10 @@ def alert_sweep(spark: SparkSession, kpis: DataFrame, rules: DataFrame, history:
     failures = values.where(~F.col("ok")).select("kpi_id", "error",
                                                  F.lit(now).cast("timestamp_ntz").alias("swept_at"))
     if store is not None:
-        store.replace(state, "alert_history")
+        # Notices first: if the job stops before the alerts are saved, a replay opens the same
+        # alerts again and finds their notices queued.
         store.append_new(outbox, "outbox", ["alert_id", "notification_type", "recipient"])
+        store.replace(state, "alert_history")
         store.replace(failures, "kpi_failures")
         for row in failures.collect():
             log.warning("KPI %s failed: %s", row["kpi_id"], row["error"])

@@ -70,25 +70,20 @@ def plan_all(spark: SparkSession, cells: DataFrame, mains: DataFrame) -> DataFra
                     or r["column_type"] in ("date", "timestamp")) and \
                     profile.DIMENSION_MIN <= r["distinct_count"] <= profile.DIMENSION_MAX:
                 candidates.append((fid, r["column_name"]))
-    samples: dict[tuple, list[str]] = {}
-    if candidates:
-        cand = spark.createDataFrame(candidates, "file_id bigint, column_name string")
-        for s in dimension_samples(cells, cand).collect():
-            samples.setdefault((s["file_id"], s["column_name"]), []).append(s["value"])
+    cand = spark.createDataFrame(candidates, "file_id bigint, column_name string")
+    measured = prof.select(
+        "file_id", "column_name", F.col("column_pos").alias("position"),
+        F.when(F.col("column_type") == "timestamp", "timestamp_ntz").otherwise(F.col("column_type")).alias("data_type"),
+        "n_rows", "distinct_count", F.try_divide("distinct_count", "n_rows").alias("distinct_ratio"),
+        "min_value", "max_value", "mean", "stddev")
+    roles_of: dict[int, list[dict]] = {}
+    for r in profile.role_columns(measured, dimension_samples(cells, cand), ["file_id"]).orderBy("file_id", "position").collect():
+        roles_of.setdefault(r["file_id"], []).append(r.asDict())
+    names = prof.select(F.col("file_id").alias("table_name"), "column_name")
+    domains = {r["table_name"]: r["domain"] for r in profile.dataset_domain(names).collect()}
     specs = []
-    for fid, cols in by_file.items():
-        cols = sorted(cols, key=lambda r: r["column_pos"])
-        fields, prof_rows = [], []
-        for i, r in enumerate(cols):
-            t = {"timestamp": "timestamp_ntz"}.get(r["column_type"], r["column_type"])
-            fields.append(T.StructField(r["column_name"], T._parse_datatype_string(t)))
-            prof_rows.append(dict(r, position=i + 1, data_type=t,
-                                  distinct_ratio=(r["distinct_count"] / r["n_rows"])
-                                  if r["n_rows"] else None))
-        roles = profile.classify_columns(prof_rows, T.StructType(fields),
-                                         {c: samples.get((fid, c), []) for c in
-                                          [r["column_name"] for r in cols]})
-        domain = _domain([r["column_name"] for r in cols])
+    for fid, roles in roles_of.items():
+        domain = domains[fid]
         words = profile.metric_priority(domain)
         metrics = [r for r in roles if r["role"] == "metric"]
         ranked = sorted(metrics, key=lambda r: (next((i for i, w in enumerate(words)
@@ -110,16 +105,6 @@ def plan_all(spark: SparkSession, cells: DataFrame, mains: DataFrame) -> DataFra
     return spark.createDataFrame(specs, SPECS_SCHEMA)
 
 
-def _domain(names: list[str]) -> str:
-    low = [n.lower() for n in names]
-    best, score = "general", 0
-    for domain, words in profile.DOMAINS:
-        s = sum(1 for w in words if any(w in n for n in low))
-        if s > score:
-            best, score = domain, s
-    return best
-
-
 def chart_points(cells: DataFrame, mains: DataFrame, specs: DataFrame) -> DataFrame:
     """``file_id, position, chart_type, title, point, label, value`` for every planned chart."""
     main_cells = cells.join(mains.select("file_id", "table_name"), ["file_id", "table_name"]) \
