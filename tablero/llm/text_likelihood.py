@@ -3,6 +3,8 @@
 Tokens are sent to shards by word, in compact blocks. Each shard builds the part of an n-gram
 trie for its words from the training texts and scores the tokens of all texts with it; sums per
 text are then added up. A word's context is the word before it, if that is a frequent one.
+What depends on frequent words alone is summed before the shuffle, so that a shard hands back
+only six bytes for each text that has one of its words.
 """
 
 from __future__ import annotations
@@ -23,7 +25,11 @@ END = np.uint64(0x5851F42D4C957F2D)
 START_CONTEXT, OTHER_CONTEXT = 0, 1
 #: Tokens that one shard holds, about.
 SHARD_TOKENS = 1_500_000
-_ENTRY = np.dtype([("word", "<u8"), ("context", "<u2"), ("text", "<u4"), ("count", "<u4")])
+_ENTRY = np.dtype([("word", "<u8"), ("context", "<u2"), ("text", "<u2"), ("count", "<u4")])
+#: What a shard adds to a text's score, and to its other sums for words that aren't frequent.
+#: Single precision is finer than the steps in which the trie keeps probabilities.
+_SHARE = np.dtype([("text", "<u2"), ("score", "<f4")])
+_RARE = np.dtype([("text", "<u2"), ("known", "<u4"), ("base", "<f8")])
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -80,38 +86,51 @@ def text_likelihood(docs: DataFrame, training: Column, prior: float = 2000.0) ->
     shards = 1 + int((n_words + n_texts) // SHARD_TOKENS)
     totals = np.concatenate(([n_training, n_words - often.sum()], often)).astype(np.float64)
 
+    def unigrams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are frequent (or the end), and the training counts of those."""
+        count, known = np.zeros(len(words)), words == END
+        if len(frequent):
+            at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+            hit = frequent[at] == words
+            count[hit] = often[at[hit]]
+            known |= hit
+        count[words == END] = n_training
+        return known, count
+
+    def base_log(count: np.ndarray) -> np.ndarray:
+        return np.log10((count + 1) / (tokens + types + 1))
+
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = TaskContext.get().partitionId() << 36
         for whole in batches:
             for batch in slices(whole, "text"):
+                # Training texts come first, so their number tells them from the others.
+                learn = batch["training"].to_numpy(zero_copy_only=False)
+                batch = batch.take(pa.array(np.argsort(~learn, kind="stable")))
                 entries = _entries(batch["text"], frequent)
+                known, count = unigrams(entries["word"])
+                total = lambda values: np.bincount(entries["text"], weights=entries["count"] * values, minlength=batch.num_rows)
+                sums = np.stack([total(1.0), total(known & (count > 0)), total(np.where(known, base_log(count), 0.0))])
                 # Frequent words are split over shards by context; their counts are known.
-                at = np.minimum(np.searchsorted(frequent, entries["word"]), max(len(frequent) - 1, 0))
-                known = frequent[at] == entries["word"] if len(frequent) else np.zeros(len(entries), bool)
-                known |= entries["word"] == END
                 spread = np.where(known, entries["context"].astype(np.uint64) + np.uint64(1), np.uint64(0))
                 shard = (mix(entries["word"] ^ mix(spread)) % np.uint64(shards)).astype(np.int64)
                 by_shard = np.argsort(shard, kind="stable")
                 bounds = np.searchsorted(shard[by_shard], np.arange(shards + 1))
-                learn = batch["training"].to_numpy(zero_copy_only=False)
-                ids = batch["doc_id"].to_pylist()
                 rows = []
-                for s in range(shards):
+                for s in np.flatnonzero(np.diff(bounds)):
                     part = entries[by_shard[bounds[s]:bounds[s + 1]]]
-                    if len(part):
-                        held = np.unique(part["text"])
-                        part["text"] = np.searchsorted(held, part["text"])
-                        # One shard hands on the ids of the group's texts for all of them.
-                        rows.append((s, group, None if rows else ids, held.tobytes(), learn[held].tobytes(),
-                                     b"".join(np.ascontiguousarray(part[f]).tobytes() for f in _ENTRY.names)))
+                    # One shard hands on the ids and sums of the group's texts for all of them.
+                    about = (None, None) if rows else (batch["doc_id"].to_pylist(), sums.tobytes())
+                    rows.append((s, group, *about, int(learn.sum()),
+                                 b"".join(np.ascontiguousarray(part[f]).tobytes() for f in _ENTRY.names)))
                 group += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), k) for c, k in zip(zip(*rows), [
-                        pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()])],
-                    names=["shard", "group", "ids", "texts", "training", "entries"])
+                        pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.binary()])],
+                    names=["shard", "group", "ids", "sums", "training", "entries"])
 
     def scored(key: tuple, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        about, learn, parts, seen = [], [], [], 0
+        about, parts, learnt = [], [], []
         for batch in blocks:
             for i in range(batch.num_rows):
                 data = batch["entries"][i].as_buffer()
@@ -119,46 +138,57 @@ def text_likelihood(docs: DataFrame, training: Column, prior: float = 2000.0) ->
                 for name in _ENTRY.names:
                     part[name] = np.frombuffer(data, _ENTRY[name], len(part), at)
                     at += len(part) * _ENTRY[name].itemsize
-                part["text"] += seen
                 parts.append(part)
-                about.append([batch[c][i].as_py() for c in ("group", "ids", "texts")])
-                learn.append(np.frombuffer(batch["training"][i].as_buffer(), bool))
-                seen += len(learn[-1])
-        entries = np.concatenate(parts)
+                learnt.append(part["count"] * (part["text"] < batch["training"][i].as_py()))
+                about.append([batch[c][i].as_py() for c in ("group", "ids", "sums")])
+        bounds = np.cumsum([0, *map(len, parts)])
+        entries, learnt = np.concatenate(parts), np.concatenate(learnt)
         del parts, part
-        learnt = entries["count"] * np.concatenate(learn)[entries["text"]]
         words, number = np.unique(entries["word"], return_inverse=True)
-        count = np.bincount(number, weights=learnt, minlength=len(words))
-        if len(frequent):
-            at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-            count = np.where(frequent[at] == words, often[at], count)
-        count[words == END] = n_training
-        base = np.log10((count + 1) / (tokens + types + 1))
+        known, count = unigrams(words)
+        count = np.where(known, count, np.bincount(number, weights=learnt, minlength=len(words)))
+        base = base_log(count)
         pair, of_pair = np.unique(number * CONTEXTS + entries["context"], return_inverse=True)
         together = np.bincount(of_pair, weights=learnt, minlength=len(pair))
         context = pair % CONTEXTS
         logs = np.log10((together + prior * 10 ** base[pair // CONTEXTS]) / (totals[context] + prior))
         trie = NgramTrie(words, base, pair[together > 0], logs[together > 0])
         model = trie.log_probabilities(words[pair // CONTEXTS], context, np.log10(prior / (totals + prior)))
-        weight = lambda values: np.bincount(entries["text"], weights=entries["count"] * values, minlength=seen)
-        sums = np.stack([weight(1.0), weight((count > 0)[number]), weight(base[number]), weight(model[of_pair])], axis=1)
-        bounds = np.cumsum([0, *map(len, learn)])
+
+        def summed(kind: np.dtype, rows: np.ndarray, **values: np.ndarray) -> bytes:
+            texts, at = np.unique(entries["text"][rows], return_inverse=True)
+            out = np.empty(len(texts), kind)
+            out["text"] = texts
+            for name, value in values.items():
+                out[name] = np.bincount(at, weights=entries["count"][rows] * value, minlength=len(texts))
+            return out.tobytes()
+
+        shares, rare = [], []
+        for a, b in zip(bounds, bounds[1:]):
+            rows = np.arange(a, b)
+            shares.append(summed(_SHARE, rows, score=model[of_pair[rows]]))
+            rows = rows[~known[number[rows]]]
+            rare.append(summed(_RARE, rows, known=count[number[rows]] > 0, base=base[number[rows]]))
         yield pa.RecordBatch.from_arrays(
             [*(pa.array(list(c), k) for c, k in zip(zip(*about), [pa.int64(), pa.list_(pa.int64()), pa.binary()])),
-             pa.array([sums[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
-            names=["group", "ids", "texts", "sums"])
-
-    def added(key: tuple, shares: pa.Table) -> pa.Table:
-        ids = next(x for x in shares["ids"].to_pylist() if x is not None)
-        total = np.zeros((len(ids), 4))
-        for held, sums in zip(shares["texts"].to_pylist(), shares["sums"].to_pylist()):
-            total[np.frombuffer(held, np.uint32)] += np.frombuffer(sums).reshape(-1, 4)
-        return pa.table([pa.array(ids, pa.int64()), *(pa.array(total[:, k].astype(np.int64)) for k in (0, 1)),
-                         *(pa.array(total[:, k]) for k in (2, 3))], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+             pa.array(shares, pa.binary()), pa.array(rare, pa.binary())], names=["group", "ids", "sums", "shares", "rare"])
+
+    def added(key: tuple, parts: pa.Table) -> pa.Table:
+        ids = next(x for x in parts["ids"].to_pylist() if x is not None)
+        n_tokens, n_known, base = np.frombuffer(next(x for x in parts["sums"].to_pylist() if x is not None)).reshape(3, -1).copy()
+        score = np.zeros(len(ids))
+        for share, rare in zip(parts["shares"].to_pylist(), parts["rare"].to_pylist()):
+            share, rare = np.frombuffer(share, _SHARE), np.frombuffer(rare, _RARE)
+            score[share["text"]] += share["score"]  # a text occurs once in each part
+            n_known[rare["text"]] += rare["known"]
+            base[rare["text"]] += rare["base"]
+        return pa.table([pa.array(ids, pa.int64()), pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)),
+                         pa.array(base), pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     blocks = texts.mapInArrow(
-        dealt, "shard int, group long, ids array<long>, texts binary, training binary, entries binary")
-    shares = blocks.groupBy("shard").applyInArrow(scored, "group long, ids array<long>, texts binary, sums binary")
+        dealt, "shard int, group long, ids array<long>, sums binary, training int, entries binary")
+    shares = blocks.groupBy("shard").applyInArrow(
+        scored, "group long, ids array<long>, sums binary, shares binary, rare binary")
     return shares.groupBy("group").applyInArrow(
         added, "doc_id long, n_tokens long, n_known long, base_score double, score double").select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

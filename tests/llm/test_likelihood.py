@@ -55,3 +55,17 @@ def test_no_training_texts(spark):
     rows = text_likelihood.text_likelihood(frame, F.lit(False)).collect()
     assert sorted(r.n_tokens for r in rows) == [1, 3] and all(r.score < 1e-9 for r in rows)
     assert text_likelihood.text_likelihood(frame.where("doc_id > 5"), F.lit(True)).count() == 0
+
+
+def test_words_beyond_the_frequent_ones(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "SHARD_TOKENS", 20_000)
+    words = [f"w{i}" for i in range(ngram_trie.CONTEXTS + 3000)]
+    texts = [(1, " ".join(words)), (2, " ".join(words[::2])), (3, " ".join(words[1::2] + ["new", "new"]))]
+    count = Counter(words + words[::2])
+    total, types = len(words) + len(words[::2]) + 2, len(words) + 1
+    rows = text_likelihood.text_likelihood(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 3).collect()
+    for r, (_, text) in zip(sorted(rows), texts):
+        own = text.split()
+        base = math.fsum(math.log10((count[w] + 1) / (total + types + 1)) for w in own) + math.log10(3 / (total + types + 1))
+        assert (r.n_tokens, r.n_known) == (len(own) + 1, sum(w in count for w in own) + 1)
+        assert r.base_score == pytest.approx(base, rel=1e-10)  # a double's rounding over 70,000 terms
