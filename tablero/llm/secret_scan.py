@@ -83,7 +83,9 @@ def document_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "
     """
     found = staged(credential_candidates(docs, repository, owner))
     each = found.select("doc_id", "text_hash", F.explode("spans").alias("s"))
-    live = each.join(secret_ownership(found, copied_owners).where(~F.col("copied")), each["s"]["secret"] == F.col("secret")).select(
+    # Read back as a table, so that Spark can split the join where one owner repeats a secret often.
+    owned = staged(secret_ownership(found, copied_owners).where(~F.col("copied")).select("secret"))
+    live = each.join(owned, each["s"]["secret"] == F.col("secret")).select(
         F.col("doc_id").alias("live_doc"), F.col("text_hash").alias("live_text"), F.struct("s.start", "s.kind", "s.end").alias("s")
     ).groupBy("live_doc", "live_text").agg(F.collect_set("s").alias("live"))
     known = F.expr("transform(filter(spans, s -> s.kind < 3), s -> named_struct('start', s.start, 'kind', s.kind, 'end', s.end))")
