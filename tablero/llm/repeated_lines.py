@@ -51,8 +51,9 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
               .sortWithinPartitions("h1", "h2", "doc_id", "line_no"))
     holders = ranged.groupBy("h1", "h2", "doc_id").agg(
         F.collect_list(F.struct("text_hash", "line_no")).alias("places"))
-    shared = holders.groupBy("h1", "h2").agg(
-        F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
+    # Read back as a table, so that Spark may broadcast it by its size or split a hot line's join.
+    shared = staged(holders.groupBy("h1", "h2").agg(
+        F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs))
     dropped = holders.join(shared, ["h1", "h2"]).where("doc_id <> keeper").select("doc_id", F.inline("places"))
     words = dropped.groupBy("doc_id", "text_hash", F.expr("line_no div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(line_no % 64 as int)))").alias("gone"))
