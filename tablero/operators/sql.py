@@ -13,6 +13,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ class StatementRefused(ValueError):
     """The text is not a single read-only query."""
 
 
+#: What a statement written by a user may raise: refusal, analysis errors and errors of its tasks.
+QUERY_FAILURES = (StatementRefused, PySparkException, Py4JJavaError)
+
 _COMMENT = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
 
 

@@ -22,13 +22,16 @@ Bar and line charts keep their first 15 points.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablero.operators import charts, profile
-from tablero.operators.sql import dataset_sql
+from tablero.operators.sql import QUERY_FAILURES, dataset_sql
+
+log = logging.getLogger(__name__)
 
 MAX_POINTS = 15
 PIE_MAX, DISTRIBUTION_MAX = 6, 12
@@ -177,10 +180,9 @@ def refresh_charts(spark: SparkSession, saved: DataFrame, tables: dict[str, Data
 
     ``saved`` has ``chart_id, consulta_sql, activo``. Output rows are
     ``chart_id, status, point, label, value``: ``ok`` points in the query's
-    own order, one ``failed`` row for a query that does not analyse (a
-    missing table or column, a refused statement) and one ``empty`` row for
-    a result with under two columns or no rows. All charts are computed in
-    one job; one failing chart does not stop the others.
+    own order, one ``failed`` row for a query that is refused or fails, be it
+    while running, and one ``empty`` row for a result with under two columns
+    or no rows. One failing chart does not stop the others.
     """
     defs = [r.asDict() for r in saved.where(F.col("activo")).select(
         "chart_id", "consulta_sql").collect()]
@@ -189,13 +191,12 @@ def refresh_charts(spark: SparkSession, saved: DataFrame, tables: dict[str, Data
     for d in defs:
         try:
             result = dataset_sql(spark, tables, d["consulta_sql"])
-        except Exception:
+            # The series is written here, so a statement that fails while running fails here too.
+            series = charts.chart_series(result, ordered=True)
+        except QUERY_FAILURES as exc:
+            log.warning("chart %s failed: %s", d["chart_id"], exc)
             statuses.append((d["chart_id"], "failed"))
             continue
-        if len(result.columns) < 2:
-            statuses.append((d["chart_id"], "empty"))
-            continue
-        series = charts.chart_series(result, ordered=True)
         ok_parts.append(series.select(F.lit(d["chart_id"]).cast("long").alias("chart_id"),
                                       F.lit("ok").alias("status"), "point", "label", "value"))
         statuses.append((d["chart_id"], "pending"))

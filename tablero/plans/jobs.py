@@ -48,8 +48,9 @@ def ingest_uploads(files: DataFrame, store: TableStore | None = None) -> IngestR
 
     Tables are kept in one long cell table (``dataset, file_id, table_name,
     row_no, column_name, value, column_type``), written partitioned by
-    dataset, so any number of uploads lands in a single write; rejected files
-    go to a quarantine table with their reason.
+    dataset, so any number of uploads lands in a single write;
+    ``uploaded_tables`` gives them back as typed tables. Rejected files go to
+    a quarantine table with their reason.
     """
     parsed = uploads.parse_uploads(files)
     if store is not None:
@@ -63,12 +64,29 @@ def ingest_uploads(files: DataFrame, store: TableStore | None = None) -> IngestR
     summary = uploads.table_summary(parsed)
     rejected = uploads.rejected_files(parsed)
     if store is not None:
-        store.replace(cells.repartition("dataset"), "upload_cells", partition_by=["dataset"])
+        store.replace(cells.hint("rebalance", F.col("dataset")), "upload_cells", partition_by=["dataset"])
         store.replace(rejected, "upload_quarantine")
         store.replace(summary, "upload_summary")
     return IngestResult(summary, cells, rejected)
 
 
+def uploaded_tables(store: TableStore, dataset: str) -> dict[str, DataFrame]:
+    """The tables that uploads gave a dataset, by name, with typed columns and ``row_no``.
+
+    Of several files that hold a table of one name, the one with the largest file_id counts.
+    Tables without rows have no cells and are left out. Use the result with ``dataset_sql``,
+    profiles and charts.
+    """
+    cells = store.read("upload_cells").where(F.col("dataset") == dataset)
+    columns = cells.select("table_name", "file_id", "column_pos", "column_name", "column_type").distinct()
+    found: dict[str, dict[int, list[tuple[str, str]]]] = {}
+    for r in columns.orderBy("column_pos").collect():
+        found.setdefault(r["table_name"], {}).setdefault(r["file_id"], []).append((r["column_name"], r["column_type"]))
+    return {name: uploads.typed_table(cells.where((F.col("table_name") == name) & (F.col("file_id") == max(files))),
+                                      files[max(files)])
+            for name, files in found.items()}
+
+
 @dataclass
 class SweepResult:
     alerts: DataFrame       # the alert table after the sweep

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablero.operators import charts
-from tablero.operators.sql import StatementRefused, dataset_sql
+from tablero.operators.sql import QUERY_FAILURES, dataset_sql
 from tablero.plans import dashboard
-from tablero.session import new_run_dir
+from tablero.session import dataset_dir, new_run_dir
 from tablero.sources.storage import TableStore
 from tablero.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 SALES = "ventas_diarias"
 
 OUT_OF_STOCK_BRANCHES = (
@@ -45,16 +48,14 @@ def save_sql_chart(spark: SparkSession, tables: dict[str, DataFrame], sql: str,
     """
     empty = spark.createDataFrame([], "point int, label string, value double")
     try:
-        result = dataset_sql(spark, tables, sql)
-    except StatementRefused:
+        series = charts.chart_series(dataset_sql(spark, tables, sql), ordered=True)
+    except QUERY_FAILURES as exc:
+        log.warning("chart %r is not saved: %s", title, exc)
         return empty
-    except Exception:
-        return empty
-    series = charts.chart_series(result, ordered=True).select("point", "label", "value")
     spec = spark.createDataFrame([(title, chart_type, sql)],
                                  "titulo string, tipo string, consulta_sql string")
-    store.replace(spec, "chart")
     store.replace(series, "chart_series")
+    store.replace(spec, "chart")
     return store.read("chart_series")
 
 
@@ -96,11 +97,14 @@ SELECT 3, 'bar', CAST(row_number() OVER (ORDER BY v DESC, canal) AS INTEGER), ca
 
 
 def refreshed_saved_charts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every active saved chart re-run on current data; the series are stored in one write."""
+    """Every active saved chart re-run on current data; the series are stored in one write.
+
+    The stored series last between runs, so that a failing chart keeps its previous one.
+    """
     saved = read_table(spark, folder, "saved_charts")
     tables = read_tables(spark, folder, ["ventas_diarias", "inventario", "turnos"])
     out = dashboard.refresh_charts(spark, saved, tables)
-    store = TableStore(spark, new_run_dir(spark, "chart_refresh"))
+    store = TableStore(spark, dataset_dir(spark, folder, "charts"))
     previous = store.read("chart_series") if store.exists("chart_series") else None
     store.replace(dashboard.series_to_store(out, previous), "chart_series")
     return out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -84,3 +85,8 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def dataset_dir(spark: SparkSession, folder: str, label: str) -> str:
+    """The lasting folder under the workspace for what jobs keep about the dataset in ``folder``."""
+    return f"{workspace_dir(spark)}/{label}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"

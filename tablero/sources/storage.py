@@ -3,10 +3,11 @@
 Layout under a root folder::
 
     <root>/<table>/v-<stamp>-<id>/part-*.parquet  (+ _SUCCESS)
+    <root>/<table>/a-<stamp>-<id>/part-*.parquet  (+ _SUCCESS)
     <root>/<table>/_external                      (optional first version)
 
-The current version of a table is its newest folder with a ``_SUCCESS``
-marker. Saving as new fails when the table exists; replacing writes a new
+The current version of a table is its newest ``v-`` folder with a ``_SUCCESS``
+marker, plus the rows of all later ``a-`` folders, which appends add. Saving as new fails when the table exists; replacing writes a new
 version folder and only becomes visible when Spark's commit has written the
 marker, so readers keep seeing the old table until the new one is complete,
 and a failed write leaves nothing visible. Old versions are never deleted
@@ -24,6 +25,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablero.functions.names import c
+
 
 class TableExistsError(FileExistsError):
     """A table with that name already exists."""
@@ -45,14 +48,15 @@ class TableStore:
             raise ValueError(f"bad table name {name!r}")
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[str]:
+    def _complete(self, name: str, kind: str) -> list[str]:
+        """The complete folders of one kind (``v-`` or ``a-``), oldest first."""
         d = self._Path(self._table_dir(name))
         if not self._fs.exists(d):
             return []
         out = []
         for st in self._fs.listStatus(d):
             p = st.getPath()
-            if st.isDirectory() and p.getName().startswith("v-") and self._fs.exists(
+            if st.isDirectory() and p.getName().startswith(kind) and self._fs.exists(
                     self._Path(p, "_SUCCESS")):
                 out.append(p.toString())
         return sorted(out)
@@ -70,7 +74,8 @@ class TableStore:
             stream.close()
 
     def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
+        """Where the newest whole version lies; later appends are not in it."""
+        versions = self._complete(name, "v-")
         if versions:
             return versions[-1]
         return self._external(name)
@@ -82,7 +87,12 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"no table {name!r} under {self.root}")
-        return self.spark.read.parquet(path)
+        whole = self.spark.read.parquet(path)
+        since = path.rsplit("/v-", 1)[1] if "/v-" in path else ""
+        added = [p for p in self._complete(name, "a-") if p.rsplit("/a-", 1)[1] > since]
+        if not added:
+            return whole
+        return whole.unionByName(self.spark.read.option("mergeSchema", True).parquet(*added), allowMissingColumns=True)
 
     def register(self, name: str, path: str) -> None:
         """Make data stored at ``path`` the first version of a new table."""
@@ -94,21 +104,21 @@ class TableStore:
         finally:
             out.close()
 
-    def _new_version_dir(self, name: str) -> str:
+    def _new_dir(self, name: str, kind: str = "v-") -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        return f"{self._table_dir(name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{self._table_dir(name)}/{kind}{stamp}-{uuid.uuid4().hex[:8]}"
 
     def save_new(self, df: DataFrame, name: str) -> str:
         """Save ``df`` as table ``name``; fails if the name exists."""
         if self.exists(name):
             raise TableExistsError(name)
-        path = self._new_version_dir(name)
+        path = self._new_dir(name)
         df.write.mode("errorifexists").parquet(path)
         return path
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new current version of ``name`` (created if absent)."""
-        path = self._new_version_dir(name)
+        path = self._new_dir(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -116,11 +126,14 @@ class TableStore:
         return path
 
     def append(self, df: DataFrame, name: str) -> str:
-        """Add ``df``'s rows to table ``name`` as a new version holding old and new rows."""
-        if self.exists(name):
-            combined = self.read(name).unionByName(df, allowMissingColumns=True)
-            return self.replace(combined, name)
-        return self.replace(df, name)
+        """Add ``df``'s rows to table ``name``; only they are written, in the table's types."""
+        if not self.exists(name):
+            return self.replace(df, name)
+        types = {f.name: f.dataType for f in self.read(name).schema}
+        path = self._new_dir(name, "a-")
+        df.select(*[c(n).cast(types[n]).alias(n) if n in types else c(n) for n in df.columns]) \
+            .write.mode("errorifexists").parquet(path)
+        return path
 
     def append_new(self, df: DataFrame, name: str, keys: list[str]) -> str:
         """Append only rows whose ``keys`` are not in the table yet (idempotent replays)."""
