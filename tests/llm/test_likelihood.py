@@ -59,13 +59,18 @@ def test_no_training_texts(spark):
 
 def test_words_beyond_the_frequent_ones(spark, monkeypatch):
     monkeypatch.setattr(text_likelihood, "SHARD_TOKENS", 20_000)
-    words = [f"w{i}" for i in range(ngram_trie.CONTEXTS + 3000)]
+    words = [f"w{i}" for i in range((1 << 16) + 3000)]
     texts = [(1, " ".join(words)), (2, " ".join(words[::2])), (3, " ".join(words[1::2] + ["new", "new"]))]
     count = Counter(words + words[::2])
     total, types = len(words) + len(words[::2]) + 2, len(words) + 1
+    pairs = Counter(p for t in (words, words[::2]) for p in zip([None, *t], [*t, None]))
+    count[None] = 2  # the end of a text, which is also what its first word comes after
     rows = text_likelihood.text_likelihood(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 3).collect()
     for r, (_, text) in zip(sorted(rows), texts):
         own = text.split()
         base = math.fsum(math.log10((count[w] + 1) / (total + types + 1)) for w in own) + math.log10(3 / (total + types + 1))
         assert (r.n_tokens, r.n_known) == (len(own) + 1, sum(w in count for w in own) + 1)
         assert r.base_score == pytest.approx(base, rel=1e-10)  # a double's rounding over 70,000 terms
+        score = math.fsum(math.log10((pairs[c, w] + 2000 * (count[w] + 1) / (total + types + 1)) / (count[c] + 2000))
+                          for c, w in zip([None, *own], [*own, None]))
+        assert r.score == pytest.approx(score, abs=1e-3 * len(own))
