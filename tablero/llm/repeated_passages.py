@@ -4,7 +4,8 @@ Every window of words is filed under one short phrase inside it, chosen by the w
 equal windows meet under equal phrases. Windows in a row with the same phrase form a passage.
 Phrases that occur once are done. A passage repeated word for word is settled by its hash; for
 passages that share their phrase but differ around it, Aho-Corasick automata built per shard of
-phrases locate every window of theirs that occurs in more than one.
+phrases locate every window of theirs that occurs in more than one. Where very many passages
+share a phrase, their windows are settled one by one by hash, so that no task needs them all.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tablero.llm.words import hashed_words, mix, slices
 
 #: Passages compiled into one automaton at a time (more if a single phrase has more).
 PASSAGES_PER_AUTOMATON = 5000
-#: Phrases with more different passages than this are dealt out window by window.
+#: The windows of phrases with more different passages than this are compared by hash.
 PASSAGES_PER_PHRASE = 2000
 _STEP = np.uint64(0xD1342543DE82EF95)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -82,12 +83,7 @@ def _cut_out(docs: DataFrame, window: int) -> DataFrame:
                     words = text.as_py().encode().split()
                     for w in wanted.as_py():
                         start, end = w["start"], w["start"] + w["windows"]
-                        if not w["many"]:
-                            out.append((w["phrase"], doc.as_py(), version.as_py(), start, end - start, b" ".join(words[start:end + window - 1])))
-                            continue
-                        for s in range(start, end):
-                            part = b" ".join(words[s:s + window])
-                            out.append((xxhash.xxh64_intdigest(part) - (1 << 63), doc.as_py(), version.as_py(), s, 1, part))
+                        out.append((w["phrase"], doc.as_py(), version.as_py(), start, end - start, b" ".join(words[start:end + window - 1])))
                 if out:
                     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["shard", *_ROW, "words"])
@@ -95,6 +91,33 @@ def _cut_out(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, "shard long, doc_id long, version int, start int, windows int, words binary")
 
 
+def _single_windows(docs: DataFrame, window: int) -> DataFrame:
+    """Every window of the passages listed in ``wanted``: a 128-bit hash of its words, and its place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                out: list[tuple] = []
+                for doc, version, text, wanted in zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "text", "wanted"))):
+                    words = text.encode().split()
+                    for w in wanted:
+                        for s in range(w["start"], w["start"] + w["windows"]):
+                            out.append((xxhash.xxh3_128_digest(b" ".join(words[s:s + window])), doc, version, s, 1))
+                if out:
+                    kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["hash", *_ROW])
+
+    return docs.mapInArrow(run, "hash binary, doc_id long, version int, start int, windows int")
+
+
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """The places of all windows but the earliest of each hash."""
+    windows = staged(windows)
+    # Read back as a table, so that the join of a very common window can be split.
+    firsts = staged(windows.groupBy("hash").agg(F.min(F.struct(*_ROW)).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    return windows.join(firsts, "hash").where(F.struct(*_ROW) != F.col("first")).select(*_ROW)
+
+
 def repeated_windows(passages: list[tuple[int, int, int, int, bytes]], window: int) -> Iterator[tuple[int, int, int, int]]:
     """Windows that an earlier place has too, as ``doc_id, version, first, last + 1`` window start.
 
@@ -175,12 +198,17 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, phrase: int = 8
         F.struct("doc_id", "version", "start") != F.struct("first.doc_id", "first.version", "first.start")).select(*_ROW)
     mixed = firsts.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select(
         "phrase", (F.col("n") > PASSAGES_PER_PHRASE).alias("many"))
-    wanted = firsts.join(mixed, "phrase").groupBy(
-        F.col("first.doc_id").alias("in_doc"), F.col("first.version").alias("in_version")).agg(
-        F.collect_list(F.struct("phrase", "many", "first.start", "first.windows")).alias("wanted"))
-    cut = _cut_out(keyed.join(wanted, (F.col("doc_id") == F.col("in_doc")) & (F.col("version") == F.col("in_version"))).select(
-        "doc_id", "version", "text", "wanted"), window)
-    gone = copies.unionAll(_located(cut, window)).groupBy(F.col("doc_id").alias("in_doc"), F.col("version").alias("in_version")).agg(
+    listed = staged(firsts.join(mixed, "phrase"))
+
+    def texts_with(passages: DataFrame) -> DataFrame:
+        wanted = passages.groupBy(F.col("first.doc_id").alias("in_doc"), F.col("first.version").alias("in_version")).agg(
+            F.collect_list(F.struct("phrase", "first.start", "first.windows")).alias("wanted"))
+        return keyed.join(wanted, (F.col("doc_id") == F.col("in_doc")) & (F.col("version") == F.col("in_version"))).select(
+            "doc_id", "version", "text", "wanted")
+
+    located = _located(_cut_out(texts_with(listed.where("not many")), window), window)
+    later = _later_windows(_single_windows(texts_with(listed.where("many")), window))
+    gone = copies.unionAll(located).unionAll(later).groupBy(F.col("doc_id").alias("in_doc"), F.col("version").alias("in_version")).agg(
         F.collect_set(F.struct("start", "windows")).alias("gone"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

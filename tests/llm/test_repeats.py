@@ -51,6 +51,17 @@ def test_repeated_passages(frame, texts, monkeypatch):
     assert any(n for _, n, _ in expected.values())
 
 
+def test_passage_in_every_text_needs_no_single_task(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PASSAGES_PER_PHRASE", 50)
+    shared = " ".join(f"s{i}" for i in range(24))
+    frame = spark.createDataFrame([(i, f"a{i} b{i} {shared} c{i} d{i}") for i in range(400)], "doc_id long, text string")
+    dealt, located = [], repeated_passages._located
+    monkeypatch.setattr(repeated_passages, "_located", lambda passages, window: dealt.append(passages) or located(passages, window))
+    rows = repeated_passages.without_repeated_passages(frame).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {i: 24 if i else 0 for i in range(400)}
+    assert all(r["count"] <= 50 for r in dealt[0].groupBy("shard").count().collect())
+
+
 def test_repeated_lines(frame, texts):
     fold = {i: i + 32 for i in range(65, 91)}
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(fold)
