@@ -74,3 +74,17 @@ def test_words_beyond_the_frequent_ones(spark, monkeypatch):
         score = math.fsum(math.log10((pairs[c, w] + 2000 * (count[w] + 1) / (total + types + 1)) / (count[c] + 2000))
                           for c, w in zip([None, *own], [*own, None]))
         assert r.score == pytest.approx(score, abs=1e-3 * len(own))
+
+
+def test_pair_in_every_text_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "SHARD_TOKENS", 500)
+    frame = spark.createDataFrame([(i, f"common pair w{i}") for i in range(2000)], "doc_id long, text string")
+    grouped, group_by = [], type(frame).groupBy
+    monkeypatch.setattr(type(frame), "groupBy", lambda self, *by: grouped.append(self) or group_by(self, *by))
+    scores = text_likelihood.text_likelihood(frame, F.lit(True), prior=50.0)
+    sent = next(f for f in grouped if "entries" in f.columns)
+    sizes = [r[1] for r in group_by(sent, "shard").agg(F.sum(F.length("entries"))).collect()]
+    assert max(sizes) < 1000 * 16  # bytes of an entry
+    one, rare = 2001 / (8000 + 2003 + 1), 2 / (8000 + 2003 + 1)
+    expected = math.log10((2000 + 50 * one) / 2050) * 2 + math.log10((1 + 50 * rare) / 2050) + math.log10((1 + 50 * one) / 51)
+    assert all(r.score == pytest.approx(expected, abs=4e-3) for r in scores.collect())
