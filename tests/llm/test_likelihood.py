@@ -24,6 +24,19 @@ def test_monotone_code_round_trip(n, top):
     assert np.array_equal(back, values) and end == len(data)
 
 
+@pytest.mark.parametrize("top", [0, 5, 1000, 2**40, 2**64 - 1])
+def test_search_in_monotone_code(top):
+    rng = np.random.default_rng(4)
+    values = np.sort(rng.integers(0, top, 5000, np.uint64, endpoint=True))
+    out = tempfile.TemporaryFile()
+    ngram_trie.write_monotone(out, values)
+    out.seek(0)
+    coded = ngram_trie.Monotone(np.frombuffer(out.read(), np.uint8), 0)
+    wanted = np.concatenate((values, rng.integers(0, 2**64 - 1, 500, np.uint64, endpoint=True), values + np.uint64(1)))
+    assert np.array_equal(coded.successor(wanted), np.searchsorted(values, wanted))
+    assert np.array_equal(coded.successor(wanted, 1000, 3000), np.clip(np.searchsorted(values, wanted), 1000, 3000))
+
+
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(text_likelihood, "SHARD_TOKENS", 500)
     rng = random.Random(1)
