@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tablero.llm import benchmark_leaks as leaks
 from tablero.llm import (
+    centroid_clusters,
+    filter_audit,
+    language_id,
     near_vectors,
     packing,
     quality_rules,
@@ -91,3 +94,21 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _held_out("doc_id", 7, 2)
     scores = text_likelihood.text_likelihood(read_table(spark, folder, "documents"), F.coalesce(~held_out, F.lit(True)))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_order_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per language, at every step of each of their orders."""
+    return filter_audit.filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among eight, and how tight the clusters are."""
+    return centroid_clusters.centroid_clusters(read_table(spark, folder, "embeddings"))
+
+
+def detected_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language from its text, learnt from two thirds of the corpus."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(_held_out("doc_id", 3, 1), F.lit(False))
+    model = language_id.language_model(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), model.language(docs["text"]).alias("found")).select("doc_id", "held_out", "found.*")
