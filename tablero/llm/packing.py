@@ -26,16 +26,16 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 Piece = tuple[int | None, int, np.ndarray, int]
 
 
-def byte_bpe(ranks_file: str) -> Callable[[str], np.ndarray]:
-    """A tokeniser from a byte-level BPE rank file; special tokens in a text are plain text."""
+def byte_bpe(ranks_file: str, special_tokens: dict[str, int]) -> Callable[[str], np.ndarray]:
+    """A tokeniser from a byte-level BPE rank file; ``special_tokens`` in a text become their ids."""
     import tiktoken
 
     lines = Path(ranks_file).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    coding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
 
     def encode(text: str) -> np.ndarray:
-        return coding.encode_to_numpy(text, disallowed_special=()).astype(np.uint32, copy=False)
+        return coding.encode_to_numpy(text, allowed_special="all").astype(np.uint32, copy=False)
 
     return encode
 
@@ -84,7 +84,7 @@ class OpenWindows:
 
 
 def packed_pieces(docs: DataFrame, ranks_file: str, length: int = 1024, open_windows: int = 32,
-                  end_id: int = 0, with_ids: bool = True) -> DataFrame:
+                  end_id: int = 0, with_ids: bool = True, special_tokens: dict[str, int] | None = None) -> DataFrame:
     """Pack every document's tokens, closed by ``end_id``, into sequences of ``length``.
 
     Returns one row per piece: ``doc_id, start`` (ids of the document before it), ``length,
@@ -92,13 +92,14 @@ def packed_pieces(docs: DataFrame, ranks_file: str, length: int = 1024, open_win
     ``with_ids``, the ``ids``. A null text counts as empty and yields the end id alone; a null
     doc_id is kept. Every id lies in exactly one piece, pieces follow each other in a sequence
     without a gap, and at most one sequence of a task closes with unused room beyond what
-    best-fit leaves. ``ranks_file`` must be readable on every executor.
+    best-fit leaves. ``ranks_file`` must be readable on every executor. ``special_tokens`` found
+    in a text take their own ids; without them every text is plain text.
     """
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     names = [f.split()[0] for f in schema.split(", ")] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, windows = byte_bpe(ranks_file), OpenWindows(length, open_windows)
+        encode, windows = byte_bpe(ranks_file, special_tokens or {}), OpenWindows(length, open_windows)
         next_id = TaskContext.get().partitionId() << 33
 
         def rows(done: list[list[Piece]]) -> pa.RecordBatch:

@@ -130,5 +130,5 @@ def quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     marked = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("quality", text_statistics(docs["text"]).alias("statistics"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", text_statistics(F.col("text")).alias("statistics"))
     return fit_quality_rules(rows, max_rows)

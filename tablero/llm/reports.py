@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +51,14 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1024 tokens."""
-    return packing.packed_pieces(read_table(spark, folder, "documents"), default_ranks_file(), with_ids=False)
+    return packing.packed_pieces(read_table(spark, folder, "documents"), **default_vocabulary(), with_ids=False)
 
 
-def default_ranks_file() -> str:
-    """The byte-level BPE rank file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_vocabulary() -> dict[str, object]:
+    """The rank file and special tokens of the byte-level BPE tokeniser in the folder that ``TOKENIZER_DIR`` names."""
+    path = Path(os.environ["TOKENIZER_DIR"])
+    added = json.loads((path / "byte_bpe_50k.json").read_text())["added_tokens"]
+    return {"ranks_file": str(path / "byte_bpe_50k.tiktoken"), "special_tokens": {t["content"]: t["id"] for t in added}}
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,12 @@ def _header(name: str) -> Column:
     return F.get(F.expr(f"map_values(map_filter(headers, (k, v) -> lower(k) = '{name}'))"), F.lit(0))
 
 
+def _by_lower_name(headers: str) -> str:
+    """SQL for ``headers`` with lower-case names; values of one name are joined by commas in order of text (RFC 9110, 5.3)."""
+    return f"""map_from_entries(transform(array_distinct(transform(map_keys({headers}), k -> lower(k))), name -> struct(name,
+        array_join(array_sort(array_distinct(map_values(map_filter({headers}, (k, v) -> lower(k) = name)))), ', '))))"""
+
+
 def resolved_revisits(captures: DataFrame, slice_unit: str = "day") -> DataFrame:
     """Give every revisit the response it stands for.
 
@@ -37,7 +43,8 @@ def resolved_revisits(captures: DataFrame, slice_unit: str = "day") -> DataFrame
     no response. The response's headers are updated by those that a revisit may send.
     Responses of the same instant as the revisit aren't earlier; of several responses at one
     instant the one with the largest record_id counts. Captures without address or time match
-    nothing. Very often captured addresses are searched in slices of time (``slice_unit``), so
+    nothing. Header names are given in lower case, missing headers count as none, and fields whose
+    names differ only in case become one field. Very often captured addresses are searched in slices of time (``slice_unit``), so
     that no task holds the whole history of one.
     """
     marks = captures.select(
@@ -64,10 +71,10 @@ def resolved_revisits(captures: DataFrame, slice_unit: str = "day") -> DataFrame
     full = captures.where("record_type = 'response' and status = 200").select(
         F.col("record_id").alias("full_id"), "status", "headers", "payload")
     allowed = ", ".join(f"'{h}'" for h in UPDATED_HEADERS)
-    lower = "transform_keys({0}, (k, v) -> lower(k))"
-    update = f"map_filter({lower.format('sent')}, (k, v) -> k in ({allowed}))"
-    merged = F.expr(f"map_concat(map_filter({lower.format('headers')}, (k, v) -> not coalesce(map_contains_key({update}, k), false)), "
-                    f"coalesce({update}, map()))")
+    update = f"map_filter({_by_lower_name('sent')}, (k, v) -> k in ({allowed}))"
+    merged = F.when(F.col("response_id").isNotNull(), F.expr(f"""map_concat(
+        coalesce(map_filter({_by_lower_name('headers')}, (k, v) -> not coalesce(map_contains_key({update}, k), false)), map()),
+        coalesce({update}, map()))"""))
     return revisits.join(judged, revisits["record_id"] == judged["revisit_id"], "left").join(
         full, F.col("response_id") == F.col("full_id"), "left").select(
         "record_id", "url", "captured_at", F.coalesce("outcome", F.lit("missing")).alias("outcome"),

@@ -6,10 +6,10 @@ a value that many owners share is a copied example, not somebody's live credenti
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablero.llm.staging import computed_once, staged
+from tablero.llm.staging import staged
 
 #: Kinds in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "mixed")
@@ -18,55 +18,48 @@ _ACCESS, _HEX = r"AKIA[A-Z0-9]{16,}", r"[0-9a-f]{24,}"
 _MIXED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
 
 
-_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+_MATCHES = "array<struct<kind:int,skip:int,size:int,secret:string>>"
 
 
 def _quoted(pattern: str) -> str:
     return "r'" + pattern.replace("'", r"\x27") + "'"
 
 
-def _spans(kind: int, pattern: str, value: str = "m", keep: str = "true") -> Column:
-    """All matches of ``pattern`` in ``text`` with their places in characters.
+def _matches(kind: int, pattern: str, value: str = "m", keep: str = "true") -> Column:
+    """All matches of ``pattern`` in ``text``, each with the number of characters before it.
 
-    The text between matches and the matches alternate, so running lengths give the places.
-    ``value`` (the credential in a match ``m``) and ``keep`` (a test of ``s.value``) are SQL.
+    The text between matches and the matches alternate. ``value`` (the credential in a match
+    ``m``) and ``keep`` (a test of ``m``) are SQL; a match that fails the test has no secret.
     """
     quoted = _quoted(pattern)
-    found = F.expr(f"""filter(aggregate(
-        zip_with(split(text, {quoted}), regexp_extract_all(text, {quoted}, 0), (gap, m) -> named_struct(
-            'skip', length(gap), 'size', length(m), 'value', {value})),
-        named_struct('at', 0, 'out', cast(array() as {_SPANS})),
-        (s, x) -> named_struct('at', s.at + x.skip + coalesce(x.size, 0), 'out', if(x.size is null, s.out,
-            concat(s.out, array(named_struct('start', s.at + x.skip, 'kind', {kind}, 'end', s.at + x.skip + x.size, 'value', x.value)))))
-        ).out, s -> {keep})""")
-    return F.when(F.expr(f"regexp_like(text, {quoted})"), found).otherwise(F.expr(f"cast(array() as {_SPANS})"))
-
-
-def credential_candidates(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """Every credential-like span of every document.
-
-    Returns one row per input row: ``doc_id, text_hash, repository, owner`` and ``spans``, an
-    array of ``start, kind`` (index in ``KINDS``), ``end`` (exclusive, in characters) and the
-    ``secret``'s SHA-256. The text itself isn't kept. A null text is empty.
+    found = F.expr(f"""zip_with(split(text, {quoted}), regexp_extract_all(text, {quoted}, 0), (gap, m) -> named_struct(
+        'kind', {kind}, 'skip', length(gap), 'size', length(m), 'secret', if({keep}, sha2({value}, 256), null)))""")
+    return F.when(F.expr(f"regexp_like(text, {quoted})"), found).otherwise(F.expr(f"cast(array() as {_MATCHES})"))
+
+
+def credential_matches(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
+    """Everything in the documents that looks like a credential.
+
+    Returns one row per input row: ``row`` (a number of its own), ``doc_id, repository, owner``
+    and ``matches``: per kind and in the order of the text ``kind`` (index in ``KINDS``),
+    ``skip`` (characters since the match before), ``size`` and the ``secret``'s SHA-256. The
+    text itself isn't kept. A null text is empty.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                         F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"))
-    found = computed_once(texts, found=F.concat(
-        _spans(0, _ASSIGN, f"regexp_extract(m, {_quoted(_ASSIGN)}, 1)", "length(s.value) >= 6"),
-        _spans(1, _ACCESS), _spans(2, _HEX),
-        _spans(3, _MIXED, "m", "s.value rlike '[0-9]' and s.value rlike '[A-Z]' and s.value rlike '[a-z]'")))
-    return found.select("doc_id", F.xxhash64("text").alias("text_hash"), "repository", "owner", F.expr(
-        "transform(found, s -> named_struct('start', s.start, 'kind', s.kind, 'end', s.end, 'secret', sha2(s.value, 256)))"
-    ).alias("spans"))
+    assigned = f"regexp_extract(m, {_quoted(_ASSIGN)}, 1)"
+    return texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", F.concat(
+        _matches(0, _ASSIGN, assigned, f"length({assigned}) >= 6"), _matches(1, _ACCESS), _matches(2, _HEX),
+        _matches(3, _MIXED, "m", "m rlike '[0-9]' and m rlike '[A-Z]' and m rlike '[a-z]'")).alias("matches"))
 
 
-def secret_ownership(candidates: DataFrame, copied_owners: int = 3) -> DataFrame:
+def secret_ownership(matches: DataFrame, copied_owners: int = 3) -> DataFrame:
     """How many repositories and owners hold each candidate secret.
 
     Returns ``secret, n_owners, n_repositories, copied``; a secret of at least
     ``copied_owners`` owners is a copied example. Unknown (null) owners count as one.
     """
-    seen = candidates.select(F.explode("spans.secret").alias("secret"), "owner", "repository").distinct()
+    seen = matches.select(F.explode("matches.secret").alias("secret"), "owner", "repository").where("secret is not null").distinct()
     by_owner = seen.groupBy("secret", "owner").agg(F.count("*").alias("n"))
     return by_owner.groupBy("secret").agg(
         F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories")
@@ -80,19 +73,22 @@ def document_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "
     Returns one row per input row: ``doc_id``, ``base`` (spans of known forms) and ``spans``
     (these and the mixed tokens that are not copied examples), each an array of ``start, kind,
     end`` in order, and ``n_live``, the number of spans whose secret is not a copied example.
+    Places are running sums over a text's matches, so a text full of them takes linear time.
     """
-    found = staged(credential_candidates(docs, repository, owner))
-    each = found.select("doc_id", "text_hash", F.explode("spans").alias("s"))
+    found = staged(credential_matches(docs, repository, owner))
     # Read back as a table, so that Spark can split the join where one owner repeats a secret often.
-    owned = staged(secret_ownership(found, copied_owners).where(~F.col("copied")).select("secret"))
-    live = each.join(owned, each["s"]["secret"] == F.col("secret")).select(
-        F.col("doc_id").alias("live_doc"), F.col("text_hash").alias("live_text"), F.struct("s.start", "s.kind", "s.end").alias("s")
-    ).groupBy("live_doc", "live_text").agg(F.collect_set("s").alias("live"))
-    known = F.expr("transform(filter(spans, s -> s.kind < 3), s -> named_struct('start', s.start, 'kind', s.kind, 'end', s.end))")
-    return found.join(live, found["doc_id"].eqNullSafe(F.col("live_doc")) & (F.col("text_hash") == F.col("live_text")), "left").select(
-        "doc_id", F.sort_array(known).alias("base"),
-        F.sort_array(F.concat(known, F.coalesce(F.expr("filter(live, s -> s.kind = 3)"), F.slice(known, 1, 0)))).alias("spans"),
-        F.coalesce(F.size("live"), F.lit(0)).alias("n_live"))
+    owned = staged(secret_ownership(found, copied_owners).where(~F.col("copied")).select(F.col("secret").alias("own")))
+    each = found.select(F.col("row").alias("of_row"), F.posexplode("matches").alias("n", "m")).select("of_row", "n", "m.*")
+    so_far = Window.partitionBy("of_row", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    placed = each.withColumn("end", F.sum(F.col("skip") + F.coalesce("size", F.lit(0))).over(so_far).cast("int")).where("secret is not null")
+    span, live = F.struct((F.col("end") - F.col("size")).alias("start"), "kind", "end"), F.col("own").isNotNull()
+    spans = placed.join(owned, placed["secret"] == owned["own"], "left").groupBy("of_row").agg(
+        F.sort_array(F.collect_list(F.when(F.col("kind") < 3, span))).alias("base"),
+        F.sort_array(F.collect_list(F.when((F.col("kind") < 3) | live, span))).alias("spans"),
+        F.count(F.when(live, 1)).cast("int").alias("n_live"))
+    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
+    return found.join(spans, found["row"] == spans["of_row"], "left").select(
+        "doc_id", F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans"), F.coalesce("n_live", F.lit(0)).alias("n_live"))
 
 
 def spans_text(spans: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.llm import benchmark_leaks, packing, quality_rules, repeated_lines, reports, simhash_groups
+from tablero.llm.staging import staged
 from tablero.sources.tables import read_table
 
 
@@ -24,20 +25,31 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, written once so that it stays the same."""
+    return staged(docs.withColumn("__row", F.monotonically_increasing_id()))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least doc_id of each near-duplicate group."""
-    groups = simhash_groups.near_duplicate_groups(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    """Keep one row of each near-duplicate group: that with the least doc_id, or the first of these.
+
+    Rows are told apart even if they repeat a doc_id or have none.
+    """
+    rows = _numbered(docs)
+    groups = simhash_groups.near_duplicate_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row").groupBy(
+        "component_id").agg(first.alias("__row")).select("__row")
+    return rows.join(kept, "__row", "left_semi").drop("__row")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table or a close variant."""
-    leaks = benchmark_leaks.benchmark_leaks(docs, read_table(spark, folder, "benchmark")).select(
-        F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leaked"], "left_anti")
+    """Drop the rows that hold an item of the ``benchmark`` table or a close variant."""
+    rows = _numbered(docs)
+    leaks = benchmark_leaks.benchmark_leaks(rows.select(F.col("__row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("__row")).distinct(), "__row", "left_anti").drop("__row")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, packed into sequences of 1024."""
-    return packing.packed_pieces(docs, reports.default_ranks_file())
+    return packing.packed_pieces(docs, **reports.default_vocabulary())

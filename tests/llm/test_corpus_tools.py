@@ -4,13 +4,14 @@ import datetime
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablero.llm import benchmark_leaks, near_vectors, packing, quality_rules, revisits, secret_scan
+from tablero.llm import benchmark_leaks, near_vectors, packing, quality_rules, reports, revisits, secret_scan
 from tablero.sources.tables import read_table
 
 
@@ -47,17 +48,26 @@ def test_secrets(spark):
     assert not any(s.kind == 3 for r in secret_scan.document_secrets(shared).collect() for s in r.spans)
 
 
+def test_long_text_full_of_secrets(spark):
+    # Made-up hexadecimal strings.
+    text = " ".join(f"{i:032x}" for i in range(60_000))
+    frame = spark.createDataFrame([(1, text, "a"), (1, text + " ", "b"), (None, "", None)], "doc_id long, text string, source string")
+    started = time.monotonic()
+    rows = secret_scan.document_secrets(frame).collect()
+    assert sorted(len(r.base) for r in rows) == [0, 60_000, 60_000] and time.monotonic() - started < 20
+    assert all(s.start == 33 * i and s.end == s.start + 32 for r in rows for i, s in enumerate(r.base))
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rng = random.Random(6)
     texts = {i: " ".join(rng.choices(["word", "Éa", "12 ", "\n", "it's", "😀", "<|endoftext|>", "　x", "a\x85b"], k=rng.choice([0, 5, 300, 3000]))) for i in range(60)}
     texts[70] = None
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2)
-    rows = packing.packed_pieces(frame, os.path.join(folder, "byte_bpe_50k.tiktoken"), open_windows=4).collect()
+    rows = packing.packed_pieces(frame, **reports.default_vocabulary(), open_windows=4).collect()
     docs, sequences = {}, {}
     for r in rows:
         docs.setdefault(r.doc_id, []).append(r)
@@ -101,16 +111,23 @@ def test_revisits(spark):
             (2, "response", "http://a.org/x", at(30), 200, {"ETag": '"2"'}, "two"), (3, "response", "http://a.org/x", at(31), 500, {}, "error"),
             (4, "revisit", "http://a.org/x", at(29), 304, {"etag": 'W/"1"', "server": "t", "date": "d"}, None),
             (5, "revisit", "http://a.org/x", at(60), 304, {"etag": '"2"'}, None), (6, "revisit", "http://a.org/x", at(61), 304, {"etag": '"1"'}, None),
-            (7, "revisit", "http://a.org/x", at(0), 304, {}, None), (8, "revisit", None, at(9), 304, None, None), (9, "revisit", "http://a.org/x", at(62), 304, None, None)]
+            (7, "revisit", "http://a.org/x", at(0), 304, {}, None), (8, "revisit", None, at(9), 304, None, None), (9, "revisit", "http://a.org/x", at(62), 304, None, None),
+            (10, "response", "http://b.org", at(1), 200, {"Vary": "a", "vary": "b", "Set-Cookie": "x=1", "set-cookie": "y=2"}, "three"),
+            (11, "revisit", "http://b.org/", at(2), 304, {"Date": "d", "date": "e"}, None),
+            (12, "response", "http://c.org", at(1), 200, None, "four"), (13, "revisit", "http://c.org", at(2), 304, {"Date": "d"}, None)]
     frame = spark.createDataFrame(rows, "record_id long, record_type string, url string, captured_at timestamp, status int, headers map<string,string>, payload string")
     out = {r.record_id: r for r in revisits.resolved_revisits(frame).collect()}
     assert {i: (r.outcome, r.payload) for i, r in out.items()} == {
-        4: ("resolved", "one"), 5: ("resolved", "two"), 6: ("changed", None), 7: ("missing", None), 8: ("missing", None), 9: ("resolved", "two")}
+        4: ("resolved", "one"), 5: ("resolved", "two"), 6: ("changed", None), 7: ("missing", None), 8: ("missing", None), 9: ("resolved", "two"),
+        11: ("resolved", "three"), 13: ("resolved", "four")}
     assert out[4].headers == {"etag": 'W/"1"', "server": "s", "date": "d"}
+    assert out[11].headers == {"vary": "a, b", "set-cookie": "x=1, y=2", "date": "d, e"}
+    assert out[13].headers == {"date": "d"} and out[6].headers is None
+    assert revisits.resolved_revisits(frame.limit(0)).count() == 0
 
 
 def test_quality_rules_on_held_out_documents(spark, sf001):
-    docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
+    docs, labels = read_table(spark, sf001, "documents").withColumn("quality", F.lit(5)), read_table(spark, sf001, "labels")
     model = quality_rules.quality_model(docs, labels.where("doc_id % 4 > 0"))
     scores = docs.select("doc_id", model.score(quality_rules.text_statistics(docs["text"])).alias("score"))
     rows = scores.join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
