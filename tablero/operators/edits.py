@@ -112,6 +112,33 @@ def delete_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return table.join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
 
 
+def merged_rows(table: DataFrame, edits: DataFrame, keys: Sequence[str], delete_others: bool = False) -> DataFrame:
+    """``table`` after edits by a key of several columns, with ``change`` saying what became of a row.
+
+    ``edits`` has one row per key: the ``keys`` and the columns to set; keys match by exact value
+    and NULL matches nothing. Every row of a key is updated, and a key without rows is inserted
+    with all other columns NULL. Rows of other keys are kept, or deleted with ``delete_others``.
+    ``change`` is ``updated`` (some value differs), ``inserted``, ``deleted`` or ``kept``; deleted
+    rows are still there to be counted. Both joins can be split where one key has very many rows.
+    """
+    new = edits.select(*[c(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.struct(*[c(n) for n in edits.columns if n not in keys]).alias("__new"))
+    match = [c(k) == F.col(f"__k{i}") for i, k in enumerate(keys)]
+    values = {n: F.col("__new")[n] for n in edits.columns if n not in keys}
+    found = F.col("__new").isNotNull()
+    same = F.lit(True)
+    for n, value in values.items():
+        same = same & c(n).eqNullSafe(value.cast(table.schema[n].dataType))
+    change = F.when(found & ~same, "updated").when(~found & F.lit(delete_others), "deleted").otherwise("kept")
+    present = table.join(new, match, "left").select(
+        *[(F.when(found, values[f.name].cast(f.dataType)).otherwise(c(f.name)) if f.name in values else c(f.name)).alias(f.name)
+          for f in table.schema.fields], change.alias("change"))
+    known = table.select(*[c(k) for k in keys]).distinct()
+    missing = edits.where(F.forall(F.array(*[c(k).isNotNull() for k in keys]), lambda x: x)).join(known, list(keys), "left_anti").select(
+        *[(c(f.name) if f.name in edits.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema.fields],
+        F.lit("inserted").alias("change"))
+    return present.unionByName(missing)
+
+
 def rows_from_changes(inserts: DataFrame, schema: T.StructType) -> DataFrame:
     """One table row per insert: given columns coerced, others NULL, plus change fields."""
     cols = coerced_columns(F.col("cambios"), schema)

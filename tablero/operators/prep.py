@@ -182,11 +182,14 @@ def timestamp_duration(start: Column, end: Column, unit: str = "hours") -> Colum
 
 
 def add_duration(df: DataFrame, name: str, start: str, end: str, unit: str = "hours") -> DataFrame:
-    """Add the duration between two columns in ``unit``.
+    """Add the duration between two columns in ``unit``, or as an ``interval``.
 
     Text or clock-time columns are read as clock times and wrap past
     midnight; date and timestamp columns are subtracted as instants.
     """
+    if unit == "interval":
+        seconds = add_duration(df, name, start, end, "seconds")
+        return seconds.withColumn(name, F.make_dt_interval(secs=c(name).cast("decimal(18,6)")))
     if unit not in DURATION_UNITS:
         raise StepError(f"unknown unit {unit!r}")
     st = df.schema[start].dataType

@@ -1,9 +1,9 @@
 """Column profiles, column roles, business domains and metric ranking.
 
-The statistics of every column come from one aggregate over the table
-(exact distinct counts use Spark's multi-distinct aggregation; the
-approximate variant uses HyperLogLog++ sketches, which merge map-side and
-need no shuffle of values). The role, domain and ranking rules then run on
+The statistics of all columns come from one aggregate per batch of columns
+(exact distinct counts use (column, value) pairs; the approximate variant
+uses HyperLogLog++ sketches, which merge map-side and need no shuffle of
+values). The role, domain and ranking rules then run on
 the profile, which has one row per column.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,52 +35,56 @@ PROFILE_SCHEMA = T.StructType([
 ])
 
 
-def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
-    """One row per column: counts, distinct values and numeric range, mean and spread.
-
-    ``distinct_count`` counts distinct non-NULL values exactly, or estimates
-    them with relative standard deviation ``rsd`` when ``approx``. Numeric
-    statistics are doubles over non-NULL values and NULL for other types;
-    ``stddev`` is the sample deviation, NULL under two values.
+def _distinct_counts(df: DataFrame, fields: dict[int, T.StructField]) -> DataFrame:
+    """``position, distinct_count`` of the columns in ``fields``, from (column, value) pairs.
 
-    Plain statistics and distinct counts are two aggregates: mixing them in
-    one makes Spark copy every row once per distinct column *and* once more
-    for the plain ones. Both results are one row, reshaped to one row per
-    column and joined on the column position.
+    Pairs are narrow and combined before the shuffle, so no row is copied whole.
     """
-    fields = df.schema.fields
+    def as_text(f: T.StructField) -> Column:
+        # Zero and negative zero are one value.
+        return (c(f.name) + F.lit(0.0) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else c(f.name)).cast("string")
+
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("position"), as_text(f).alias("value")) for i, f in fields.items()])))
+    return pairs.where("value is not null").distinct().groupBy("position").agg(F.count("*").alias("distinct_count"))
+
+
+def _profile_part(df: DataFrame, fields: dict[int, T.StructField], approx: bool, rsd: float) -> DataFrame:
+    """The profile of some columns, by position."""
     aggs = [F.count(F.lit(1)).alias("n")]
-    for i, f in enumerate(fields):
-        col = c(f.name)
-        aggs.append(F.count(col).alias(f"nn{i}"))
+    for i, f in fields.items():
+        aggs.append(F.count(c(f.name)).alias(f"nn{i}"))
+        if approx:
+            aggs.append(F.approx_count_distinct(c(f.name), rsd).alias(f"d{i}"))
         if is_profile_numeric(f.dataType):
-            x = col.cast("double")
-            aggs += [F.min(x).alias(f"mn{i}"), F.max(x).alias(f"mx{i}"),
-                     F.avg(x).alias(f"av{i}"), F.stddev_samp(x).alias(f"sd{i}")]
-    if approx:
-        distinct_aggs = [F.approx_count_distinct(c(f.name), rsd).alias(f"d{i}")
-                         for i, f in enumerate(fields)]
-    else:
-        distinct_aggs = [F.count_distinct(c(f.name)).alias(f"d{i}") for i, f in enumerate(fields)]
-    plain = df.agg(*aggs)
-    distinct = df.agg(*distinct_aggs).select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.col(f"d{i}").cast("long").alias("distinct_count"))
-        for i in range(len(fields))])))
+            x = c(f.name).cast("double")
+            aggs += [F.min(x).alias(f"mn{i}"), F.max(x).alias(f"mx{i}"), F.avg(x).alias(f"av{i}"), F.stddev_samp(x).alias(f"sd{i}")]
     none = F.lit(None).cast("double")
     rows = []
-    for i, f in enumerate(fields):
+    for i, f in fields.items():
         num = is_profile_numeric(f.dataType)
         rows.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
-            F.lit(type_label(f.dataType)).alias("data_type"), F.col("n").alias("n_rows"),
-            F.col(f"nn{i}").alias("non_null"),
-            (F.col(f"mn{i}") if num else none).alias("min_value"),
-            (F.col(f"mx{i}") if num else none).alias("max_value"),
-            (F.col(f"av{i}") if num else none).alias("mean"),
-            (F.col(f"sd{i}") if num else none).alias("stddev")))
-    long = plain.select(F.inline(F.array(*rows)))
-    joined = long.join(distinct, "position")
-    return joined.select(
+            F.lit(f.name).alias("column_name"), F.lit(i).alias("position"), F.lit(type_label(f.dataType)).alias("data_type"),
+            F.col("n").alias("n_rows"), F.col(f"nn{i}").alias("non_null"),
+            *[(F.col(f"{stat}{i}") if num else none).alias(name) for stat, name in
+              (("mn", "min_value"), ("mx", "max_value"), ("av", "mean"), ("sd", "stddev"))],
+            *([F.col(f"d{i}").cast("long").alias("distinct_count")] if approx else [])))
+    part = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return part if approx else part.join(_distinct_counts(df, fields), "position", "left").fillna(0, "distinct_count")
+
+
+def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.02, batch: int = 40) -> DataFrame:
+    """One row per column: counts, distinct values and numeric range, mean and spread.
+
+    ``distinct_count`` counts distinct non-NULL values exactly, or estimates
+    them with relative standard deviation ``rsd`` when ``approx``. Numeric
+    statistics are doubles over non-NULL values and NULL for other types;
+    ``stddev`` is the sample deviation, NULL under two values. Wide tables are
+    read ``batch`` columns at a time, each scan reading only its own columns.
+    """
+    fields = dict(enumerate(df.schema.fields, 1))
+    parts = [_profile_part(df, {i: f for i, f in fields.items() if start < i <= start + batch}, approx, rsd)
+             for start in range(0, len(fields), batch)]
+    return reduce(DataFrame.unionByName, parts).select(
         "column_name", "position", "data_type", "n_rows", "non_null", "distinct_count",
         F.when(F.col("n_rows") > 0, F.col("distinct_count") / F.col("n_rows")).alias("distinct_ratio"),
         "min_value", "max_value", "mean", "stddev").orderBy("position")
