@@ -191,13 +191,14 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, phrase: int = 8
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = texts.withColumn("version", F.hash("text"))
     found = _passages(keyed.where("doc_id is not null"), window, phrase)
-    recurring = found.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
+    # Tables joined by phrase are read back first, so that the join of a very common phrase can be split.
+    recurring = staged(found.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase"))
     places = staged(found.join(recurring, "phrase"))
     firsts = staged(places.groupBy("phrase", "passage").agg(F.min(F.struct(*_ROW)).alias("first"), F.count("*").alias("n")))
     copies = places.join(firsts.where("n > 1"), ["phrase", "passage"]).where(
         F.struct("doc_id", "version", "start") != F.struct("first.doc_id", "first.version", "first.start")).select(*_ROW)
-    mixed = firsts.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select(
-        "phrase", (F.col("n") > PASSAGES_PER_PHRASE).alias("many"))
+    mixed = staged(firsts.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select(
+        "phrase", (F.col("n") > PASSAGES_PER_PHRASE).alias("many")))
     listed = staged(firsts.join(mixed, "phrase"))
 
     def texts_with(passages: DataFrame) -> DataFrame:
