@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.functions import coerce
+from tablero.operators.asof import with_last_before
 from tablero.operators.edits import merged_rows
 from tablero.operators.profile import column_profile
 from tablero.operators.versions import current_versions
 from tablero.plans.cleaning import apply_plan
+from tablero.plans.suggestions import column_findings, draft_plan, needed_operations
+from tablero.plans.uploaded_sales import sales_lines
 from tablero.session import new_run_dir
 from tablero.sources.staging import written_once
 from tablero.sources.storage import TableStore
 from tablero.sources.tables import read_table, table_path
+from tablero.sources.uploads import parse_uploads
 from tablero.streaming import sales_summary
 from tablero.streaming.kpi_monitor import table_source
 
@@ -116,3 +122,53 @@ def shift_hours(spark: SparkSession, folder: str) -> DataFrame:
     store.replace(checked.where("motivo is null").drop("motivo").withColumn("fecha", coerce.parse_date(F.col("fecha"))), "turnos")
     return store.read("turnos").groupBy("departamento", F.trunc("fecha", "month").alias("month")).agg(
         F.count("*").alias("n_shifts"), (F.sum("duracion").cast("decimal(24,6)").cast("double") / 3600).alias("hours"))
+
+
+def oversold_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch and product: how often, and by how much, a sale exceeded the stock recorded before its day.
+
+    Sales are current ones with a quantity. Those without an earlier stock record, or with an
+    unknown stock in it, don't count; a negative stock counts as none.
+    """
+    sales = current_sales(spark, folder).where("cantidad > 0").select("sucursal", "producto", "fecha", "cantidad")
+    stock = read_table(spark, folder, STOCK).select("sucursal", "producto", "fecha", "actualizado_en", "inventario_id", "stock_actual")
+    met = with_last_before(sales, stock, ["sucursal", "producto"], "fecha", newest=["actualizado_en", "inventario_id"]).where("state.stock_actual is not null")
+    missing = F.greatest(F.col("cantidad").cast("long") - F.greatest(F.col("state.stock_actual"), F.lit(0)), F.lit(0))
+    return met.groupBy("sucursal", "producto").agg(F.count("*").alias("n_sales"), F.count_if(missing > 0).alias("n_short"), F.sum(missing).alias("missing_units"))
+
+
+OVERSOLD_STOCK_SQL = f"""
+WITH current_sales AS ({CURRENT_SALES_SQL}),
+stock AS (SELECT * FROM inventario QUALIFY row_number() OVER (PARTITION BY sucursal, producto, fecha ORDER BY actualizado_en DESC, inventario_id DESC) = 1),
+met AS (SELECT s.sucursal, s.producto, greatest(s.cantidad - greatest(i.stock_actual, 0), 0) AS missing
+        FROM current_sales s ASOF JOIN stock i ON s.sucursal = i.sucursal AND s.producto = i.producto AND s.fecha > i.fecha
+        WHERE s.cantidad > 0 AND i.stock_actual IS NOT NULL)
+SELECT sucursal, producto, count(*) AS n_sales, count(*) FILTER (missing > 0) AS n_short, sum(missing)::BIGINT AS missing_units FROM met GROUP BY ALL
+"""
+
+
+def suggested_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning operations that the business tables need, and how many rows each concerns.
+
+    A plan per table is drafted from them and saved in the table ``planes_sugeridos``.
+    """
+    needed, plans = [], []
+    for name in ("turnos", STOCK, SALES, "indicadores_diarios"):
+        table = read_table(spark, folder, name)
+        findings = written_once(column_findings(table))
+        needed.append(needed_operations(findings).select(F.lit(name).alias("table_name"), "*"))
+        plans.append((name, json.dumps(draft_plan(findings.collect(), table.schema), ensure_ascii=False)))
+    TableStore(spark, new_run_dir(spark, "suggested-cleaning")).save_new(spark.createDataFrame(plans, "table_name string, plan string"), "planes_sugeridos")
+    return reduce(DataFrame.unionAll, needed)
+
+
+def uploaded_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units and revenue per product and month over all uploaded files, whatever their format.
+
+    The combined sales are saved as table ``ventas_subidas``, each with the file it came from.
+    """
+    store = TableStore(spark, new_run_dir(spark, "uploaded-sales"))
+    store.save_new(sales_lines(parse_uploads(read_table(spark, folder, "upload_files"))), "ventas_subidas")
+    return store.read("ventas_subidas").groupBy("producto", F.trunc("fecha", "month").alias("month")).agg(
+        F.count("*").alias("n_sales"), F.sum("cantidad").alias("units"),
+        F.sum((F.col("cantidad").cast("decimal(10,0)") * F.col("precio")).cast("decimal(28,10)")).cast("decimal(22,2)").alias("revenue"))
