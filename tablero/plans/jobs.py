@@ -65,6 +65,7 @@ def ingest_uploads(files: DataFrame, store: TableStore | None = None) -> IngestR
     rejected = uploads.rejected_files(parsed)
     if store is not None:
         store.replace(cells.hint("rebalance", F.col("dataset")), "upload_cells", partition_by=["dataset"])
+        store.replace(uploads.table_columns(parsed, cells).join(datasets, "file_id"), "upload_columns")
         store.replace(rejected, "upload_quarantine")
         store.replace(summary, "upload_summary")
     return IngestResult(summary, cells, rejected)
@@ -74,11 +75,10 @@ def uploaded_tables(store: TableStore, dataset: str) -> dict[str, DataFrame]:
     """The tables that uploads gave a dataset, by name, with typed columns and ``row_no``.
 
     Of several files that hold a table of one name, the one with the largest file_id counts.
-    Tables without rows have no cells and are left out. Use the result with ``dataset_sql``,
-    profiles and charts.
+    Use the result with ``dataset_sql``, profiles and charts.
     """
     cells = store.read("upload_cells").where(F.col("dataset") == dataset)
-    columns = cells.select("table_name", "file_id", "column_pos", "column_name", "column_type").distinct()
+    columns = store.read("upload_columns").where(F.col("dataset") == dataset).select("table_name", "file_id", "column_pos", "column_name", "column_type")
     found: dict[str, dict[int, list[tuple[str, str]]]] = {}
     for r in columns.orderBy("column_pos").collect():
         found.setdefault(r["table_name"], {}).setdefault(r["file_id"], []).append((r["column_name"], r["column_type"]))

@@ -16,6 +16,7 @@ from tablero.operators.profile import column_profile
 from tablero.operators.versions import current_versions
 from tablero.plans.cleaning import apply_plan
 from tablero.plans.suggestions import column_findings, draft_plan, needed_operations
+from tablero.plans.upload_tables import load_tables
 from tablero.plans.uploaded_sales import sales_lines
 from tablero.session import new_run_dir
 from tablero.sources.staging import written_once
@@ -172,3 +173,8 @@ def uploaded_sales(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("ventas_subidas").groupBy("producto", F.trunc("fecha", "month").alias("month")).agg(
         F.count("*").alias("n_sales"), F.sum("cantidad").alias("units"),
         F.sum((F.col("cantidad").cast("decimal(10,0)") * F.col("precio")).cast("decimal(28,10)")).cast("decimal(22,2)").alias("revenue"))
+
+
+def loaded_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every received file as typed tables, and report what each stored column holds."""
+    return load_tables(read_table(spark, folder, "upload_inbox"), TableStore(spark, new_run_dir(spark, "upload-tables")))

@@ -10,10 +10,13 @@ from helpers import duck_rows, rows_of, same
 
 from tablero.operators.asof import with_last_before
 from tablero.plans.cleaning import apply_plan
+from tablero.plans.jobs import uploaded_tables
 from tablero.plans.suggestions import column_findings, draft_plan, needed_operations
+from tablero.plans.upload_tables import load_tables
 from tablero.plans.uploaded_sales import sales_lines
 from tablero.queries import table_jobs
 from tablero.sources.file_formats import NA_TOKENS
+from tablero.sources.storage import TableStore
 from tablero.sources.tables import read_table
 from tablero.sources.uploads import parse_uploads
 
@@ -113,3 +116,28 @@ def test_uploaded_sales_per_product_and_month(spark, sf001):
                             group[2] = (group[2] or 0) + int(r["cantidad"]) * Decimal(r[price])
     found = table_jobs.uploaded_sales(spark, sf001).collect()
     assert {(r.producto, r.month): [r.n_sales, r.units, r.revenue] for r in found} == expected
+
+
+def test_files_load_whole_or_not_at_all(spark, tmp_dir):
+    # Made-up files, some of them broken on purpose.
+    ddl = "CREATE TABLE \"stock-é 1\" (n INT, p NUMERIC(10,2), d DATE);\nINSERT INTO \"stock-é 1\" VALUES "
+    files = {
+        1: ("a.csv", "csv", "x,y,z\n1.5,á,\n1.50,Á,\n-2\n"), 2: ("empty.csv", "csv", ""), 3: ("open.csv", "csv", 'x,y\n1,"2\n3,4\n'),
+        4: ("long.csv", "csv", "x\n1,2\n"), 5: ("b.sql", "sql", ddl + "(1, 2.50, '2024-01-02'), (1, 2.5, NULL);\nCREATE TABLE nada (k INT, t TEXT);"),
+        6: ("c.sql", "sql", ddl + "(1, 2, '2024-02-30');"), 7: ("d.sql", "sql", ddl + "(1, 2, NULL, 4);"), 8: ("e.xlsx", "xlsx", "no workbook"),
+        9: ("quoted.csv", "csv", 'x\n"1\n2"'), 10: ("f.sql", "sql", ddl + "('many', 2, NULL);"), 11: ("header.csv", "csv", "x,y"),
+    }
+    rows = [(i, "shop", name, kind, body.encode()) for i, (name, kind, body) in files.items()]
+    store = TableStore(spark, tmp_dir)
+    found = load_tables(spark.createDataFrame(rows, "file_id long, dataset string, file_name string, formato string, contenido binary"), store).collect()
+    assert {r.file_id for r in found if r.status == "rejected"} == {2, 3, 4, 6, 7, 8, 10}
+    assert {r.file_id for r in store.read("upload_quarantine").where("error is not null").collect()} == {2, 3, 4, 6, 7, 8, 10}
+    assert {tuple(r)[:1] + tuple(r)[2:] for r in found if r.status == "ok"} == {
+        (1, "a", "x", "double", 3, 3, 2, 1.0), (1, "a", "y", "string", 3, 2, 2, None), (1, "a", "z", "double", 3, 0, 0, None),
+        (5, "stock-é 1", "n", "int", 2, 2, 1, 2.0), (5, "stock-é 1", "p", "decimal(10,2)", 2, 2, 1, 5.0), (5, "stock-é 1", "d", "date", 2, 1, 1, None),
+        (5, "nada", "k", "int", 0, 0, 0, None), (5, "nada", "t", "string", 0, 0, 0, None),
+        (9, "quoted", "x", "string", 1, 1, 1, None), (11, "header", "x", "double", 0, 0, 0, None), (11, "header", "y", "double", 0, 0, 0, None)}
+    tables = uploaded_tables(store, "shop")
+    assert set(tables) == {"a", "stock-é 1", "nada", "quoted", "header"}
+    assert tables["nada"].count() == 0 and tables["nada"].columns == ["row_no", "k", "t"]
+    assert sorted(map(tuple, tables["stock-é 1"].collect())) == [(1, 1, Decimal("2.50"), dt.date(2024, 1, 2)), (2, 1, Decimal("2.50"), None)]
