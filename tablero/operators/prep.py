@@ -293,13 +293,22 @@ def sorted_page(df: DataFrame, order: Sequence[Column], page: int = 1, page_size
 
     ``order`` should end in a key so pages do not overlap. Spark keeps only
     the first ``page * page_size`` rows per partition, so the cost is a scan
-    plus a bounded top-k, whatever the table size.
+    plus a bounded top-k, whatever the table size. For pages far into a large
+    table, store it in order once (``operators.paging``).
     """
+    skip = page_start(page, page_size)
+    return rows_at(df, order, skip, page_size, skip, df.count())
+
+
+def page_start(page: int, page_size: int) -> int:
+    """How many rows come before a page."""
     if page < 1 or page_size < 1:
         raise StepError("page and page_size start at 1")
-    skip = (page - 1) * page_size
-    total = df.count()
-    rows = df.orderBy(*order).offset(skip).limit(page_size)
-    numbered = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + skip)
-                               .cast("long"))
+    return (page - 1) * page_size
+
+
+def rows_at(df: DataFrame, order: Sequence[Column], skip: int, n: int, before: int, total: int) -> DataFrame:
+    """The ``n`` rows after the first ``skip`` in ``order``, numbered from ``before + 1``, with ``total_count``."""
+    rows = df.orderBy(*order).offset(skip).limit(n)
+    numbered = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + before).cast("long"))
     return numbered.withColumn("total_count", F.lit(total).cast("long"))

@@ -102,6 +102,8 @@ def alert_sweep(spark: SparkSession, kpis: DataFrame, rules: DataFrame, history:
 
     New alert ids derive from the rule and ``now``, so replaying the sweep
     writes the same rows; a second sweep over its own output opens nothing.
+    Where ``store`` has an ``alert_history`` table, that is ``history``, and only
+    the alerts that change are written to it.
     """
     values = alerts.kpi_values(spark, kpis, tables)
     fired = alerts.alert_rule_eval(rules, values)
@@ -115,7 +117,10 @@ def alert_sweep(spark: SparkSession, kpis: DataFrame, rules: DataFrame, history:
         # Notices first: if the job stops before the alerts are saved, a replay opens the same
         # alerts again and finds their notices queued.
         store.append_new(outbox, "outbox", ["alert_id", "notification_type", "recipient"])
-        store.replace(state, "alert_history")
+        if store.exists("alert_history"):
+            store.update(alerts.apply_upsert(history, changes, changed_only=True), "alert_history", ["alert_id"])
+        else:
+            store.replace(state, "alert_history")
         store.replace(failures, "kpi_failures")
         for row in failures.collect():
             log.warning("KPI %s failed: %s", row["kpi_id"], row["error"])

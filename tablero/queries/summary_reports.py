@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablero.operators import paging
+from tablero.session import new_run_dir
+from tablero.sources.storage import TableStore
 from tablero.sources.tables import read_table
 
 
@@ -51,3 +54,23 @@ SELECT sucursal, producto, inventario_id, fecha, stock_actual, stock_minimo,
        stock_minimo - stock_actual AS faltante
 FROM r WHERE rn = 1 AND stock_actual < stock_minimo
 """
+
+
+def oldest_sales_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The last page of 50 of the sales listed from the newest to the oldest, as users browse them.
+
+    The listing is stored in its order first, so any page of it reads one or two parts.
+    """
+    columns = ["registrado_en", "venta_id", "producto", "cantidad", "total"]
+    newest_first = [F.col("registrado_en").desc(), *[F.col(n).asc_nulls_last() for n in columns[1:]]]
+    store = TableStore(spark, new_run_dir(spark, "sales_listing"))
+    paging.store_in_order(read_table(spark, folder, "ventas_diarias").select(*columns), newest_first, store, "sales_listing")
+    return paging.stored_page(store, "sales_listing", newest_first, page=-1).select("position", *columns, "total_count")
+
+
+OLDEST_SALES_PAGE_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY registrado_en DESC, venta_id, producto NULLS LAST, cantidad NULLS LAST, total NULLS LAST) AS position,
+         registrado_en, venta_id, producto, cantidad, total, COUNT(*) OVER () AS total_count FROM ventas_diarias)
+WHERE position > (total_count - 1) // 50 * 50
+"""
