@@ -81,7 +81,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds credentials, known forms counted and digested apart."""
     found = secret_scan.document_secrets(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    # The test takes one parameter only: Spark would pass a span's place in the array as a second.
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}")
               for k, name in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(F.col("base")), 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("spans")).alias("spans"), "n_live")

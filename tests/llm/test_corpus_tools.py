@@ -1,6 +1,7 @@
 """Vectors, secrets, packing, benchmark leaks, revisits and quality rules on small made-up rows."""
 
 import datetime
+import hashlib
 import os
 import random
 import re
@@ -48,6 +49,16 @@ def test_secrets(spark):
     assert not any(s.kind == 3 for r in secret_scan.document_secrets(shared).collect() for s in r.spans)
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_dir):
+    # Made-up credentials.
+    texts = ["secret=abcdef " * 3 + "AKIA" + "Z9" * 8, "ab" * 12 + " " + "cd" * 12, None]
+    spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string").write.parquet(f"{tmp_dir}/documents.parquet")
+    rows = reports.secrets_in_documents(spark, tmp_dir).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in rows] == [(3, 1, 0), (0, 0, 2), (0, 0, 0)]
+    assert [r.base_sha256 for r in rows] == [hashlib.sha256(s.encode()).hexdigest() for s in (
+        "assign:0:13,assign:14:27,assign:28:41,access:42:62", "hex:0:24,hex:25:49", "")]
+
+
 def test_long_text_full_of_secrets(spark):
     # Made-up hexadecimal strings.
     text = " ".join(f"{i:032x}" for i in range(60_000))
