@@ -234,7 +234,8 @@ SALES_CLEANING_PLAN = {
         {"op": "lower", "cols": ["margen"]},
         {"op": "fill_nulls", "cols": ["canal"], "value": "desconocido"},
         {"op": "drop_nulls", "cols": ["total", "cantidad"]},
-        {"op": "add_calculated", "new_col": "precio_neto", "expr": "total / cantidad",
+        # A sale of no units has no unit price.
+        {"op": "add_calculated", "new_col": "precio_neto", "expr": "total / nullif(cantidad, 0)",
          "type": "numeric(12,2)"},
     ],
 }

@@ -12,6 +12,13 @@ from tablero.streaming.kpi_monitor import table_stream
 SALE = "venta_id long, registrado_en timestamp_ntz, sucursal string, fecha date, total decimal(12,2)"
 
 
+def test_cleaning_keeps_sales_of_no_units(spark, tmp_dir):
+    spark.createDataFrame([("a ", None, 0, Decimal("5.00")), ("b", "web", 4, Decimal("5.00")), ("c", "web", None, Decimal("5.00"))],
+                          "vendedor string, canal string, cantidad int, total decimal(12,2)").write.parquet(f"{tmp_dir}/ventas_diarias.parquet")
+    assert {(r.vendedor, r.canal, r.precio_neto) for r in prep_reports.cleaned_sales(spark, tmp_dir).collect()} == {
+        ("a", "desconocido", None), ("b", "web", Decimal("1.25"))}
+
+
 def test_dumps_are_written_in_files_of_bounded_size(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(exports, "ROWS_PER_FILE", 7)
     table = spark.range(200).selectExpr("id", "if(id % 3 = 0, null, concat('it''s ', id)) AS name")
