@@ -12,6 +12,14 @@ from tablero.streaming.kpi_monitor import table_stream
 SALE = "venta_id long, registrado_en timestamp_ntz, sucursal string, fecha date, total decimal(12,2)"
 
 
+def test_streams_read_tables_stored_as_folders(spark, tmp_dir):
+    table = spark.range(10).repartition(3)
+    table.write.parquet(f"{tmp_dir}/t.parquet")
+    table_stream(spark, tmp_dir, "t", table.schema, 1).writeStream.format("memory").queryName("folder_rows").trigger(
+        availableNow=True).start().awaitTermination()
+    assert sorted(r.id for r in spark.table("folder_rows").collect()) == list(range(10))
+
+
 def test_cleaning_keeps_sales_of_no_units(spark, tmp_dir):
     spark.createDataFrame([("a ", None, 0, Decimal("5.00")), ("b", "web", 4, Decimal("5.00")), ("c", "web", None, Decimal("5.00"))],
                           "vendedor string, canal string, cantidad int, total decimal(12,2)").write.parquet(f"{tmp_dir}/ventas_diarias.parquet")
