@@ -1,59 +1,50 @@
 """A summary of sales per branch and month that stays right while raw rows stream in.
 
-The stream keeps the current version of every sale as state. When a newer version arrives, the old
-one is taken out of its branch and month and the new one added. Each micro-batch adds these
-differences to the summary of the batch before it, so a replayed batch gives the same summary.
+Each micro-batch stores the current version of every sale that it has rows of. Where an earlier
+batch left an older version, that one is taken out of its branch and month and the new one added.
+These differences are added to the summary of the batch before. Versions and summaries are stored
+per batch, so a replayed batch writes the same ones again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tablero.operators.versions import current_versions
 from tablero.sources.storage import TableStore
 
-_VERSION = "at long, branch string, day int, cents long"
-_CHANGE = "branch string, day int, n_sales long, n_totals long, cents long"
+_SALE, _AT = "venta_id", "registrado_en"
 
 
-def _greatest(old: tuple, new: tuple) -> tuple:
-    return tuple(a if b is None or (a is not None and a >= b) else b for a, b in zip(old, new))
+def _versions(sales: DataFrame) -> DataFrame:
+    """The current version of every sale in ``sales``."""
+    return current_versions(sales.select(_SALE, _AT, "sucursal", "fecha", "total"), _SALE, _AT)
 
 
-def latest_version(versions: Iterator[tuple], known: tuple | None) -> tuple | None:
-    """The newest of ``versions`` and ``known``; those of one time fill each other's gaps."""
-    for version in versions:
-        if known is None or version[0] > known[0]:
-            known = version
-        elif version[0] == known[0]:
-            known = _greatest(known, version)
-    return known
+def _counted(versions: DataFrame, sign: int) -> DataFrame:
+    """What ``versions`` add to (or, with a ``sign`` of -1, take from) their branches and months."""
+    cents = F.coalesce((F.col("total") * 100).cast("long"), F.lit(0))
+    return versions.select(F.col("sucursal").alias("branch"), F.trunc("fecha", "month").alias("month"), F.lit(sign).cast("long").alias("n_sales"),
+                           F.when(F.col("total").isNotNull(), sign).otherwise(0).cast("long").alias("n_totals"), (cents * sign).alias("cents"))
 
 
-def _changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = tuple(state.get) if state.exists else None
-    rows = (tuple(None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in row)
-            for part in parts for row in zip(part["at"], part["branch"], part["day"], part["cents"]))
-    new = latest_version(rows, old)
-    if new == old:
-        return
-    state.update(new)
-    out = [(branch, day, sign, sign * (cents is not None), sign * (cents or 0))
-           for sign, version in ((-1, old), (1, new)) if version for _, branch, day, cents in (version,)]
-    yield pd.DataFrame({"branch": [r[0] for r in out], "day": pd.array([r[1] for r in out], "Int32"),
-                        **{n: [r[i] for r in out] for i, n in ((2, "n_sales"), (3, "n_totals"), (4, "cents"))}})
+def _versions_name(batch_id: int) -> str:
+    return f"sales-versions-{batch_id:012d}"
 
 
-def summary_changes(sales: DataFrame) -> DataFrame:
-    """What a stream of sales rows adds to and takes from each branch and day."""
-    since = F.col("registrado_en") - F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-    rows = sales.select("venta_id", (since.cast("decimal(20,6)") * 1_000_000).cast("long").alias("at"), F.col("sucursal").alias("branch"),
-                        F.unix_date("fecha").alias("day"), (F.col("total") * 100).cast("long").alias("cents"))
-    return rows.groupBy("venta_id").applyInPandasWithState(_changes, _CHANGE, _VERSION, "update", GroupStateTimeout.NoTimeout)
+def summary_changes(store: TableStore, batch_id: int) -> DataFrame:
+    """What the stored versions of a batch change in the summary of the batches before it."""
+    new = store.read(_versions_name(batch_id))
+    earlier = [store.read(n) for n in store.names() if n.startswith("sales-versions-") and n < _versions_name(batch_id)]
+    if not earlier:
+        return _counted(new, 1)
+    known = reduce(DataFrame.unionByName, earlier)
+    again = new.select(F.col(_SALE).alias("again"))
+    old = _versions(known.join(again, known[_SALE].eqNullSafe(again["again"]), "left_semi"))
+    return _counted(_versions(old.unionByName(new)), 1).unionByName(_counted(old, -1))
 
 
 def _summary_name(batch_id: int) -> str:
@@ -73,13 +64,13 @@ def run_summary(sales: DataFrame, store: TableStore, checkpoint: str) -> None:
     stores ``branch, month, n_sales, n_totals, cents``; groups without sales are left out.
     """
 
-    def handle(changes: DataFrame, batch_id: int) -> None:
-        moved = changes.select("branch", F.trunc(F.date_from_unix_date("day"), "month").alias("month"), "n_sales", "n_totals", "cents")
-        before = latest_summary(store, batch_id)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        store.replace(_versions(rows), _versions_name(batch_id))
+        moved, before = summary_changes(store, batch_id), latest_summary(store, batch_id)
         rows = moved if before is None else before.unionByName(moved)
         store.replace(rows.groupBy("branch", "month").agg(*[F.sum(n).alias(n) for n in ("n_sales", "n_totals", "cents")]).where("n_sales > 0"),
                       _summary_name(batch_id))
 
-    query = (summary_changes(sales).writeStream.outputMode("update").foreachBatch(handle)
+    query = (sales.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
