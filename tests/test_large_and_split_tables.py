@@ -41,3 +41,12 @@ def test_dumps_are_written_in_files_of_bounded_size(spark, tmp_dir, monkeypatch)
     sizes = spark.read.text(f"{tmp_dir}/dump/data").groupBy("_metadata.file_path").count().collect()
     assert max(r["count"] for r in sizes) <= 7
     assert exports.same_rows(table, exports.read_sql_dump(spark, f"{tmp_dir}/dump")["t"])
+
+
+def test_uploads_are_parsed_one_by_one():
+    files = pa.RecordBatch.from_pylist([{"file_id": i, "file_name": f"f{i}.csv", "formato": kind, "contenido": b"", "text": f"a,b\n{i},2\n"}
+                                        for i, kind in enumerate(["csv", "odd", "csv"])])
+    found = list(uploads._parse_batches(iter([files]), False))
+    assert [b.num_rows for b in found] == [1, 1, 1]
+    assert [b["status"][0].as_py() for b in found] == ["ok", "rejected", "ok"]
+    assert found[2]["tables"][0].as_py()[0]["rows"] == [["2", "2"]]
