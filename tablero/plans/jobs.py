@@ -68,6 +68,7 @@ def ingest_uploads(files: DataFrame, store: TableStore | None = None) -> IngestR
         store.replace(uploads.table_columns(parsed, cells).join(datasets, "file_id"), "upload_columns")
         store.replace(rejected, "upload_quarantine")
         store.replace(summary, "upload_summary")
+        summary, rejected = store.read("upload_summary"), store.read("upload_quarantine")
     return IngestResult(summary, cells, rejected)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tablero.operators import profile
 from tablero.plans.dashboard import DISTRIBUTION_MAX, MAX_POINTS, plan_dashboard
+from tablero.sources.staging import written_once
 
 NUMERIC_TYPES = ("int", "bigint", "double", "float")
 SPECS_SCHEMA = ("file_id bigint, position int, kind string, chart_type string, title string, "
@@ -58,7 +59,7 @@ def dimension_samples(cells: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def plan_all(spark: SparkSession, cells: DataFrame, mains: DataFrame) -> DataFrame:
     """One row per planned chart of every file (see ``SPECS_SCHEMA``)."""
-    prof = profile_cells(cells, mains)
+    prof = written_once(profile_cells(cells, mains))
     rows = [r.asDict() for r in prof.collect()]
     by_file: dict[int, list[dict]] = {}
     for r in rows:

@@ -9,6 +9,7 @@ from tablero.plans import jobs
 from tablero.plans import upload_dashboards as upload_dashboards_plan
 from tablero.queries.monitor_reports import KPI_TABLES, SWEEP_TIME
 from tablero.session import new_run_dir
+from tablero.sources.staging import written_once
 from tablero.sources.storage import TableStore
 from tablero.sources.tables import read_table, read_tables, table_path
 
@@ -70,8 +71,9 @@ def upload_dashboards(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = TableStore(spark, new_run_dir(spark, "upload_dashboards"))
     res = jobs.ingest_uploads(read_table(spark, folder, "upload_files"), store)
-    cells = store.read("upload_cells")
-    mains = upload_dashboards_plan.main_tables(res.summary)
+    mains = written_once(upload_dashboards_plan.main_tables(res.summary))
+    # Cells are stored in small files per dataset; the steps below read them many times.
+    cells = written_once(store.read("upload_cells").join(mains, ["file_id", "table_name"], "left_semi"))
     specs = upload_dashboards_plan.plan_all(spark, cells, mains)
     points = upload_dashboards_plan.chart_points(cells, mains, specs)
     heads = upload_dashboards_plan.chart_headlines(points, specs)

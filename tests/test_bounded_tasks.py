@@ -1,7 +1,10 @@
 """Tasks whose size doesn't follow the size of the files they read."""
 
 from tablero.operators.versions import current_versions
+from tablero.plans import jobs
+from tablero.session import new_run_dir
 from tablero.sources import uploads
+from tablero.sources.storage import TableStore
 
 
 def plan(df):
@@ -29,3 +32,8 @@ def test_tasks_parse_a_bounded_size_of_uploads(spark, monkeypatch):
     parsed = uploads.parse_uploads(files)
     assert parsed.rdd.getNumPartitions() >= 20
     assert sorted(r.file_id for r in parsed.where("status = 'ok'").collect()) == list(range(40))
+
+
+def test_ingest_reports_from_stored_results(spark):
+    found = jobs.ingest_uploads(csv_files(spark, 3), TableStore(spark, new_run_dir(spark, "ingest-test")))
+    assert found.summary.count() == 3 and all("/upload_summary/" in f for f in found.summary.inputFiles())
