@@ -1,5 +1,6 @@
 """Tasks whose size doesn't follow the size of the files they read."""
 
+from tablero.operators.ml import models
 from tablero.operators.versions import current_versions
 from tablero.plans import jobs
 from tablero.session import new_run_dir
@@ -37,3 +38,10 @@ def test_tasks_parse_a_bounded_size_of_uploads(spark, monkeypatch):
 def test_ingest_reports_from_stored_results(spark):
     found = jobs.ingest_uploads(csv_files(spark, 3), TableStore(spark, new_run_dir(spark, "ingest-test")))
     assert found.summary.count() == 3 and all("/upload_summary/" in f for f in found.summary.inputFiles())
+
+
+def test_large_training_tables_are_spread_evenly(spark, monkeypatch):
+    monkeypatch.setattr(models, "VALUES_PER_TASK", 1000)
+    spread = models.evenly_spread(spark.range(0, 5000, 1, 1).selectExpr("id", "id AS x"), 5000)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 1000
