@@ -1,6 +1,10 @@
 """Tasks whose size doesn't follow the size of the files they read."""
 
-from tablero.operators.ml import models
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from tablero.operators.ml import models, splits
 from tablero.operators.versions import current_versions
 from tablero.plans import jobs
 from tablero.session import new_run_dir
@@ -45,3 +49,14 @@ def test_large_training_tables_are_spread_evenly(spark, monkeypatch):
     spread = models.evenly_spread(spark.range(0, 5000, 1, 1).selectExpr("id", "id AS x"), 5000)
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 5000 and max(sizes) < 1000
+
+
+def test_time_split_lets_scans_skip_rows_by_time(spark, tmp_dir):
+    start = dt.datetime(1969, 12, 30, 10, 0, 0, 7)
+    rows = [(i, start + i * dt.timedelta(hours=9, microseconds=13), True) for i in range(50)]
+    spark.createDataFrame(rows, "id long, at timestamp_ntz, y boolean").write.parquet(f"{tmp_dir}/t")
+    table = spark.read.parquet(f"{tmp_dir}/t")
+    for kind in ("timestamp_ntz", "timestamp", "date"):
+        split = splits.time_split(table.withColumn("at", F.col("at").cast(kind)), "y", "at", 20, "id")
+        assert sorted(r.id for r in split.where("split = 'train'").collect()) == list(range(40)), kind
+    assert "Not(EqualTo(at," in plan(splits.time_split(table, "y", "at", 20, "id"))
